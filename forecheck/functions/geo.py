@@ -28,7 +28,7 @@ def geojson_parts(text) -> Column:
 def geojson_point(text) -> Column:
     """GeoJSON Point text to ``struct<lon, lat>``."""
     c = F.from_json(F.col(text) if isinstance(text, str) else text, _POINT)["coordinates"]
-    return F.struct(F.get(c, 0).alias("lon"), F.get(c, 1).alias("lat"))
+    return F.named_struct(F.lit("lon"), F.get(c, 0), F.lit("lat"), F.get(c, 1))
 
 
 def ring_centre(text) -> Column:
@@ -38,7 +38,7 @@ def ring_centre(text) -> Column:
     lon = F.aggregate(ring, F.lit(0.0), lambda acc, v: acc + v[0]) / n
     lat = F.aggregate(ring, F.lit(0.0), lambda acc, v: acc + v[1]) / n
     ok = (F.get_json_object(text, "$.type") == "Polygon") & (n > 0)
-    return F.when(ok, F.struct(lon.alias("lon"), lat.alias("lat")))
+    return F.when(ok, F.named_struct(F.lit("lon"), lon, F.lit("lat"), lat))
 
 
 def _edge(r: str, i: str, k: int, axis: int) -> str:

@@ -124,7 +124,7 @@ def parsed(body="body") -> Column:
 
 
 def _get(v: Column, path: str, typ: str | None = None) -> Column:
-    return F.try_variant_get(v, path, typ) if typ else F.try_variant_get(v, path)
+    return F.try_variant_get(v, path, typ or "variant")
 
 
 def _present_not_null(v: Column, path: str) -> Column:
