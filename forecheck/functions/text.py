@@ -56,8 +56,13 @@ def compass_degrees(text) -> Column:
     return F.when(pos > 0, (pos - 1) * 22.5)
 
 
+def strip(col) -> Column:
+    """Trim outer white space, Unicode aware (Spark's ``trim`` removes spaces only)."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
+
+
 def tidy_text(col) -> Column:
     """Trim outer white space (Unicode aware); blank becomes null."""
-    c = F.col(col) if isinstance(col, str) else col
-    t = F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
+    t = strip(col)
     return F.when(t != "", t)

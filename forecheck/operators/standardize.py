@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecheck.functions.geo import ring_centre
-from forecheck.functions.text import compass_degrees, tidy_text, wind_speed_ms
+from forecheck.functions.text import compass_degrees, strip, tidy_text, wind_speed_ms
 from forecheck.functions.time import (day_start, epoch_seconds, lead_hours, local_day_start,
                                       month_start, plus_hours, week_start)
 from forecheck.schemas import MEASURES
@@ -36,14 +36,14 @@ def nws(raw: DataFrame, codes: DataFrame) -> DataFrame:
     """
     lookup = (codes.where((F.col("provider") == "nws") & (F.col("field") == "shortForecast"))
               .dropDuplicates(["provider", "field", "code"])
-              .groupBy(F.lower(F.trim("code")).alias("_short"))
+              .groupBy(F.lower(strip("code")).alias("_short"))
               .agg(F.min("main_desc").alias("main_desc")))
     p = raw.select(ring_centre(F.col("geometry")).alias("centre"),
                    F.coalesce("updateTime", "updated", "generatedAt").alias("issued_at"),
                    F.explode("periods").alias("p"))
     t = F.col("p.temperature").cast("double")
     temp = F.when(F.upper(F.trim("p.temperatureUnit")) == "F", (t - 32) * 5 / 9).otherwise(t)
-    short = F.trim("p.shortForecast")
+    short = strip("p.shortForecast")
     rows = p.select(
         F.lit("nws").alias("service"), F.col("centre.lat").alias("lat"), F.col("centre.lon").alias("lon"),
         "issued_at", F.col("p.startTime").alias("target_start"), F.col("p.endTime").alias("target_finish"),

@@ -124,7 +124,7 @@ def bias_correction(pairs: DataFrame, split) -> DataFrame:
 
 def daily_extremes(owm: DataFrame, obs: DataFrame, index: ZoneIndex) -> DataFrame:
     """OpenWeather daily min/max temperature against station extremes in the zone and local day."""
-    docs = owm.select("lat", "lon", "timezone_offset", "current_dt", "daily").distinct()
+    docs = owm.distinct().select("lat", "lon", "timezone_offset", "current_dt", "daily")
     d = docs.select("lat", "lon", "timezone_offset", "current_dt", F.explode("daily").alias("d"))
     start = local_day_start(F.col("d.dt"), F.col("timezone_offset"))
     fc = d.select("lat", "lon", start.alias("target_start"), plus_hours(start, 24).alias("target_finish"),
