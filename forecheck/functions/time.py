@@ -65,3 +65,34 @@ def hour_buckets(start, finish) -> Column:
     last = hour_start(_col(finish) - F.expr("INTERVAL 1 MICROSECOND"))
     return F.when(_col(finish) > _col(start),
                   F.sequence(first, last, F.expr("INTERVAL 1 HOUR")))
+
+
+def kst_base_hour(ts) -> Column:
+    """An instant floored to its Korean hour, as the ``base_date`` (yyyyMMdd) and ``base_time`` (HH00)
+    a KMA request for that hour carries."""
+    local = F.from_utc_timestamp(_col(ts), "+09:00")
+    return F.named_struct(F.lit("base_date"), F.date_format(local, "yyyyMMdd"),
+                          F.lit("base_time"), F.concat(F.date_format(local, "HH"), F.lit("00")))
+
+
+def period_start(ts, period: str = "day") -> Column:
+    """Start of the tumbling period containing ``ts``: 'hour', 'day', 'week' (ISO, Monday),
+    'month', or a fixed duration such as '6 hours' aligned to the epoch."""
+    if period in ("hour", "day", "week", "month", "year"):
+        return F.date_trunc(period, _col(ts))
+    return F.window(_col(ts), period)["start"]
+
+
+def period_end(start, period: str = "day") -> Column:
+    s = _col(start)
+    if period == "hour":
+        return plus_hours(s, 1)
+    if period == "day":
+        return plus_hours(s, 24)
+    if period == "week":
+        return plus_hours(s, 24 * 7)
+    if period == "month":
+        return F.add_months(s, 1).cast("timestamp")
+    if period == "year":
+        return F.add_months(s, 12).cast("timestamp")
+    return s + F.expr(f"INTERVAL {period}")

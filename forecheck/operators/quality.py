@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecheck.functions.metrics import DEFAULT_METRICS, Metric, pair_count, share_text
-from forecheck.functions.time import day_start, plus_hours
+from forecheck.functions.time import period_end, period_start
 from forecheck.operators.zones import zone_dimension
 from forecheck.schemas import (PERFORMANCE, QUALITY_BY_LEAD, QUALITY_BY_PERIOD, QUALITY_BY_REGION,
                                WEATHER_SERVICE, ddl)
@@ -68,27 +68,30 @@ def _nest(flat: DataFrame, keys: list[str], schema: str, extra: list | None = No
     return nested.drop("_perf").to(ddl(schema))
 
 
-def _with_period(pairs: DataFrame) -> DataFrame:
-    return pairs.withColumn("period_start", day_start("target_start")) \
-        .withColumn("period_end", plus_hours(F.col("period_start"), 24))
+def with_period(pairs: DataFrame, period: str = "day") -> DataFrame:
+    """Tumbling [period_start, period_end) of the target start; one UTC day by default."""
+    return (pairs.withColumn("period_start", period_start("target_start", period))
+            .withColumn("period_end", period_end(F.col("period_start"), period)))
 
 
-def quality_by_period(pairs: DataFrame, services: DataFrame, metrics=None) -> tuple[DataFrame, DataFrame]:
-    """Scores per UTC day of the target and service: (flat rows, nested table)."""
+def quality_by_period(pairs: DataFrame, services: DataFrame, metrics=None,
+                      period: str = "day") -> tuple[DataFrame, DataFrame]:
+    """Scores per period of the target (UTC day by default) and service: (flat rows, nested table)."""
     keys = ["period_start", "period_end"]
-    flat = _flat(_performance_entry(score(_with_period(pairs), [*keys, "service"], metrics), services), keys)
+    flat = _flat(_performance_entry(score(with_period(pairs, period), [*keys, "service"], metrics), services), keys)
     return flat, _nest(flat, keys, QUALITY_BY_PERIOD)
 
 
-def quality_by_lead(pairs: DataFrame, services: DataFrame, metrics=None) -> tuple[DataFrame, DataFrame]:
-    """Scores per UTC day, lead hour and service: (flat rows, nested table)."""
+def quality_by_lead(pairs: DataFrame, services: DataFrame, metrics=None,
+                    period: str = "day") -> tuple[DataFrame, DataFrame]:
+    """Scores per period, lead hour and service: (flat rows, nested table)."""
     keys = ["period_start", "period_end", "forecast_before_hr"]
-    flat = _flat(_performance_entry(score(_with_period(pairs), [*keys, "service"], metrics), services), keys)
+    flat = _flat(_performance_entry(score(with_period(pairs, period), [*keys, "service"], metrics), services), keys)
     return flat, _nest(flat, keys, QUALITY_BY_LEAD)
 
 
 def quality_by_region(pairs: DataFrame, zones: DataFrame, services: DataFrame,
-                      metrics=None) -> tuple[DataFrame, DataFrame]:
+                      metrics=None, period: str = "day") -> tuple[DataFrame, DataFrame]:
     """Scores per UTC day, region (a zone's tidy city list) and service.
 
     Zones sharing a city list are pooled. The region key is the list's JSON
@@ -97,7 +100,7 @@ def quality_by_region(pairs: DataFrame, zones: DataFrame, services: DataFrame,
     """
     dim = zone_dimension(zones).select("zone_id", F.col("forecast_zone.cities").alias("cities"))
     dim = dim.withColumn("region", F.to_json("cities"))
-    p = _with_period(pairs).join(dim.select("zone_id", "region"), "zone_id")
+    p = with_period(pairs, period).join(dim.select("zone_id", "region"), "zone_id")
     keys = ["period_start", "period_end", "region"]
     entries = _performance_entry(score(p, [*keys, "service"], metrics), services)
     regions = dim.groupBy("region").agg(F.first("cities").alias("cities"))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecheck.functions.geo import ring_centre
-from forecheck.functions.text import compass_degrees, strip, tidy_text, wind_speed_ms
+from forecheck.functions.text import compass_degrees, kma_rainfall_mm, strip, tidy_text, wind_speed_ms
 from forecheck.functions.time import (day_start, epoch_seconds, lead_hours, local_day_start,
                                       month_start, plus_hours, week_start)
 from forecheck.schemas import MEASURES
@@ -187,3 +187,44 @@ def union_forecasts(*frames: DataFrame) -> DataFrame:
 
 __all__ = ["nws", "owm_hourly", "owm_daily", "owm_observations", "with_service", "with_lead_time",
            "latest_per_lead", "with_periods", "union_forecasts", "tidy_text"]
+
+
+# KMA observation categories used by the standard table, and their types.
+KMA_OBS_CATEGORIES = {"T1H": "double", "RN1": "string", "PTY": "bigint", "REH": "double", "UUU": "double",
+                      "VVV": "double", "VEC": "double", "WSD": "double"}
+
+
+def kma_observations(obs_long: DataFrame, targets: DataFrame, services: DataFrame, codes: DataFrame,
+                     service_name: str = "kma_obs") -> DataFrame:
+    """KMA current observations (long rows) as standard observations, one per grid and time.
+
+    Values are cast leniently (a bad value becomes null). The station is the
+    kma_observation polling target of the grid (smallest target_id).
+    """
+    aggs = [F.max(F.when(F.col("category") == c, F.col("obsrValue").try_cast(t))).alias(c)
+            for c, t in KMA_OBS_CATEGORIES.items()]
+    wide = obs_long.groupBy("nx", "ny", "observed_at").agg(*aggs)
+    station = (targets.where(F.col("feed") == "kma_observation")
+               .groupBy(F.col("grid_x").alias("nx"), F.col("grid_y").alias("ny"))
+               .agg(F.min_by(F.struct("target_id", "lat", "lon"), "target_id").alias("t")))
+    pty = (codes.where((F.col("provider") == "kma") & (F.col("field") == "PTY"))
+           .dropDuplicates(["provider", "field", "code"])
+           .select(F.col("code").alias("_pty"), F.col("main_desc"), F.col("sub_desc")))
+    rain = kma_rainfall_mm(F.col("RN1"))
+    point = F.to_json(F.struct(F.lit("Point").alias("type"),
+                               F.array(F.col("t.lon"), F.col("t.lat")).alias("coordinates")))
+    rows = (wide.join(station, ["nx", "ny"], "left")
+            .withColumn("_pty", F.col("PTY").cast("string")).join(pty, "_pty", "left")
+            .select(F.lit(service_name).alias("_service_name"),
+                    F.struct(F.col("t.target_id").alias("id"),
+                             F.when(F.col("t.lat").isNotNull(), point).alias("geography")).alias("station"),
+                    "observed_at", rain.alias("precipitation_mm"), "main_desc", "sub_desc",
+                    F.col("T1H").alias("temp_c"), F.col("WSD").alias("wind_speed_ms"),
+                    F.col("VEC").alias("wind_dir_deg"),
+                    F.when(rain > 0, 1.0).when(rain == 0, 0.0).alias("precipitation_prob"),
+                    _null("double").alias("uv_index"),
+                    F.to_json(F.struct(F.col("REH").alias("humidity_pct"), F.col("UUU").alias("ew_wind_ms"),
+                                       F.col("VVV").alias("ns_wind_ms"), F.col("nx"), F.col("ny")))
+                    .alias("extra_conditions")))
+    return (rows.join(service_record(services, service_name), "_service_name", "left")
+            .select("station", "obs_service", "observed_at", *MEASURES))

@@ -85,3 +85,20 @@ def metno_latest_versions(spark: SparkSession, folder: str) -> DataFrame:
 
 def metno_changed_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     return audit.metno_changed_snapshots(_docs(spark, folder))
+
+
+def schema_conformance_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: wrong types, undeclared fields and missing required fields."""
+    from forecheck.operators.conformance import schema_report
+    return schema_report(_docs(spark, folder), read_table(spark, folder, "station_obs"))
+
+
+def kma_backfill_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Request parameters (grid, base date and time in KST) for each missing KMA target-hour."""
+    from forecheck.functions.time import kst_base_hour
+    targets = read_table(spark, folder, "fetch_targets")
+    missing = missing_fetches(spark, folder).where(F.col("feed").isin("kma_forecast", "kma_observation"))
+    grids = targets.select("target_id", F.col("grid_x").alias("nx"), F.col("grid_y").alias("ny"))
+    return (missing.join(grids, "target_id")
+            .select("target_id", "feed", "hour_start", "nx", "ny", kst_base_hour("hour_start").alias("b"))
+            .select("target_id", "feed", "hour_start", "nx", "ny", "b.base_date", "b.base_time"))

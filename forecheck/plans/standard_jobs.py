@@ -86,3 +86,12 @@ def station_zone_assignment(spark: SparkSession, folder: str) -> DataFrame:
 def forecast_point_zone_assignment(spark: SparkSession, folder: str) -> DataFrame:
     index = Z.ZoneIndex(_t(spark, folder, "forecast_zones"))
     return Z.location_zones(_t(spark, folder, "point_forecasts"), index)
+
+
+def kma_observation_standardize(spark: SparkSession, folder: str) -> DataFrame:
+    """Archived KMA current observations as standard observation rows with station and service."""
+    from forecheck.sources import kma as kma_source
+    docs = pending(_t(spark, folder, "landed_files")).where(F.col("feed") == "kma_observation")
+    long = kma_source.observation_rows(classify(docs).where(F.col("valid")))
+    return std.kma_observations(long, _t(spark, folder, "fetch_targets"), _t(spark, folder, "weather_services"),
+                                _t(spark, folder, "condition_codes"))

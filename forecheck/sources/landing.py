@@ -186,9 +186,19 @@ def invalid_reason(feed="feed", body="body", v: Column | None = None) -> Column:
     )
 
 
+def with_parsed(docs: DataFrame, out: str = "doc") -> DataFrame:
+    """Add the parsed body as ``out``, computed once even when later filters read it (see classify)."""
+    return docs.select("*", F.inline(F.array(F.struct(parsed().alias(out)))))
+
+
 def classify(docs: DataFrame, feed="feed") -> DataFrame:
-    """Add ``doc`` (parsed body), ``reason`` and ``valid``; one parse per document."""
-    with_doc = docs.withColumn("doc", parsed())
+    """Add ``doc`` (parsed body), ``reason`` and ``valid``; one parse per document.
+
+    The parse is produced by a one-element generator: Spark pushes a filter on
+    ``valid`` through plain projections by inlining them, which would parse the
+    body again for the filter, but it cannot push the filter beneath a generator.
+    """
+    with_doc = with_parsed(docs)
     return (with_doc.withColumn("reason", invalid_reason(feed, "body", F.col("doc")))
             .withColumn("valid", F.col("reason").isNull()))
 
