@@ -142,4 +142,17 @@ def station_outlier_flags(spark: SparkSession, folder: str) -> DataFrame:
     return V.station_outliers(i.obs, i.index)
 
 
-__all__ = ["F"]
+
+
+
+def station_error_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Stations clustered by their hour-of-day deviation from zone hourly means."""
+    from forecheck.operators.learning import station_clusters
+    i = Inputs(spark, folder)
+    return station_clusters(i.obs, i.index)
+
+
+def rain_occurrence_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-service logistic model of observed rain, trained on early days and scored on later ones."""
+    from forecheck.operators.learning import rain_occurrence
+    return rain_occurrence(Inputs(spark, folder).pairs(), TRAIN_UNTIL)
