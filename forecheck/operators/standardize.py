@@ -106,11 +106,15 @@ def owm_daily(raw: DataFrame) -> DataFrame:
         .alias("extra_conditions"))
 
 
-def service_record(services: DataFrame, name: str | Column) -> DataFrame:
-    """The service dimension as ``(service_name, obs_service struct)``."""
-    return services.select(F.col("name").alias("_service_name"),
-                           F.struct("service_id", "name", "website", "is_closed",
-                                    "not_changed_since").alias("obs_service"))
+def service_record(services: DataFrame, name: str) -> Column:
+    """The record of the service called ``name`` as a scalar subquery (null when absent).
+
+    One record is attached to every row, so this is a scalar rather than a join
+    (a join on a constant key would be a cross join). If several rows share the
+    name, the smallest service_id is taken.
+    """
+    record = F.struct("service_id", "name", "website", "is_closed", "not_changed_since")
+    return services.where(F.col("name") == name).agg(F.min_by(record, "service_id")).scalar()
 
 
 def owm_observations(raw: DataFrame, services: DataFrame, service_name: str = "owm") -> DataFrame:
@@ -119,8 +123,8 @@ def owm_observations(raw: DataFrame, services: DataFrame, service_name: str = "o
     precip = _amount(F.col("current_rain.last_hr"), F.col("current_snow.last_hr"))
     point = F.to_json(F.struct(F.lit("Point").alias("type"), F.array("lon", "lat").alias("coordinates")))
     obs = raw.select(
-        F.lit(service_name).alias("_service_name"),
         F.struct(_null("bigint").alias("id"), point.alias("geography")).alias("station"),
+        service_record(services, service_name).alias("obs_service"),
         epoch_seconds("current_dt").alias("observed_at"), precip.alias("precipitation_mm"),
         main.alias("main_desc"), desc.alias("sub_desc"),
         (F.col("current_temp") - KELVIN).alias("temp_c"),
@@ -131,8 +135,7 @@ def owm_observations(raw: DataFrame, services: DataFrame, service_name: str = "o
         F.to_json(F.struct(*[F.col(f"current_{k}").alias(k) for k in
                              ["humidity", "pressure", "clouds", "dew_point", "visibility",
                               "feels_like", "wind_gust"]])).alias("extra_conditions"))
-    return (obs.join(service_record(services, service_name), "_service_name", "left")
-            .select("station", "obs_service", "observed_at", *MEASURES))
+    return obs.select("station", "obs_service", "observed_at", *MEASURES)
 
 
 def with_service(obs: DataFrame, services: DataFrame) -> DataFrame:
@@ -215,7 +218,7 @@ def kma_observations(obs_long: DataFrame, targets: DataFrame, services: DataFram
                                F.array(F.col("t.lon"), F.col("t.lat")).alias("coordinates")))
     rows = (wide.join(station, ["nx", "ny"], "left")
             .withColumn("_pty", F.col("PTY").cast("string")).join(pty, "_pty", "left")
-            .select(F.lit(service_name).alias("_service_name"),
+            .select(service_record(services, service_name).alias("obs_service"),
                     F.struct(F.col("t.target_id").alias("id"),
                              F.when(F.col("t.lat").isNotNull(), point).alias("geography")).alias("station"),
                     "observed_at", rain.alias("precipitation_mm"), "main_desc", "sub_desc",
@@ -226,5 +229,4 @@ def kma_observations(obs_long: DataFrame, targets: DataFrame, services: DataFram
                     F.to_json(F.struct(F.col("REH").alias("humidity_pct"), F.col("UUU").alias("ew_wind_ms"),
                                        F.col("VVV").alias("ns_wind_ms"), F.col("nx"), F.col("ny")))
                     .alias("extra_conditions")))
-    return (rows.join(service_record(services, service_name), "_service_name", "left")
-            .select("station", "obs_service", "observed_at", *MEASURES))
+    return rows.select("station", "obs_service", "observed_at", *MEASURES)
