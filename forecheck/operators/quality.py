@@ -74,24 +74,29 @@ def with_period(pairs: DataFrame, period: str = "day") -> DataFrame:
             .withColumn("period_end", period_end(F.col("period_start"), period)))
 
 
-def quality_by_period(pairs: DataFrame, services: DataFrame, metrics=None,
-                      period: str = "day") -> tuple[DataFrame, DataFrame]:
-    """Scores per period of the target (UTC day by default) and service: (flat rows, nested table)."""
+def quality_by_period(pairs: DataFrame, services: DataFrame, metrics=None, period: str = "day",
+                      flat: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Scores per period of the target (UTC day by default) and service: (flat rows, nested table).
+
+    Pass already computed (e.g. written) ``flat`` rows to nest them without rescoring.
+    """
     keys = ["period_start", "period_end"]
-    flat = _flat(_performance_entry(score(with_period(pairs, period), [*keys, "service"], metrics), services), keys)
+    if flat is None:
+        flat = _flat(_performance_entry(score(with_period(pairs, period), [*keys, "service"], metrics), services), keys)
     return flat, _nest(flat, keys, QUALITY_BY_PERIOD)
 
 
-def quality_by_lead(pairs: DataFrame, services: DataFrame, metrics=None,
-                    period: str = "day") -> tuple[DataFrame, DataFrame]:
+def quality_by_lead(pairs: DataFrame, services: DataFrame, metrics=None, period: str = "day",
+                    flat: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Scores per period, lead hour and service: (flat rows, nested table)."""
     keys = ["period_start", "period_end", "forecast_before_hr"]
-    flat = _flat(_performance_entry(score(with_period(pairs, period), [*keys, "service"], metrics), services), keys)
+    if flat is None:
+        flat = _flat(_performance_entry(score(with_period(pairs, period), [*keys, "service"], metrics), services), keys)
     return flat, _nest(flat, keys, QUALITY_BY_LEAD)
 
 
-def quality_by_region(pairs: DataFrame, zones: DataFrame, services: DataFrame,
-                      metrics=None, period: str = "day") -> tuple[DataFrame, DataFrame]:
+def quality_by_region(pairs: DataFrame, zones: DataFrame, services: DataFrame, metrics=None,
+                      period: str = "day", flat: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Scores per UTC day, region (a zone's tidy city list) and service.
 
     Zones sharing a city list are pooled. The region key is the list's JSON
@@ -100,14 +105,17 @@ def quality_by_region(pairs: DataFrame, zones: DataFrame, services: DataFrame,
     """
     dim = zone_dimension(zones).select("zone_id", F.col("forecast_zone.cities").alias("cities"))
     dim = dim.withColumn("region", F.to_json("cities"))
-    p = with_period(pairs, period).join(dim.select("zone_id", "region"), "zone_id")
-    keys = ["period_start", "period_end", "region"]
-    entries = _performance_entry(score(p, [*keys, "service"], metrics), services)
+    if flat is None:
+        p = with_period(pairs, period).join(dim.select("zone_id", "region"), "zone_id")
+        keys = ["period_start", "period_end", "region"]
+        region_flat = _flat(_performance_entry(score(p, [*keys, "service"], metrics), services), keys)
+        flat = (region_flat.join(dim.select("zone_id", "region"), "region")
+                .select("period_start", "period_end", "zone_id", "service", "weather_service",
+                        *SCORED_MEASURES, "extra_conditions"))
+    # One entry per region: any zone of the region carries the region's scores.
+    per_region = (flat.join(dim.select("zone_id", "region"), "zone_id")
+                  .dropDuplicates(["period_start", "period_end", "region", "service"]).drop("zone_id"))
     regions = dim.groupBy("region").agg(F.first("cities").alias("cities"))
-    region_flat = _flat(entries, keys)
-    flat = (region_flat.join(dim.select("zone_id", "region"), "region")
-            .select("period_start", "period_end", "zone_id", "service", "weather_service",
-                    *SCORED_MEASURES, "extra_conditions"))
-    nested = _nest(region_flat.join(regions, "region"), ["period_start", "period_end"], QUALITY_BY_REGION,
+    nested = _nest(per_region.join(regions, "region"), ["period_start", "period_end"], QUALITY_BY_REGION,
                    extra=["cities"])
     return flat, nested

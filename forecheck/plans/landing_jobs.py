@@ -31,10 +31,18 @@ def landing_catalog(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def landing_validation(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid/invalid per pending file; invalid ones are written to a quarantine table."""
+    """Valid/invalid per pending file; invalid ones are written to a quarantine table.
+
+    Bodies are parsed once: the outcome of every file is written first, and the
+    quarantine takes the invalid files' bodies from that table.
+    """
+    out = run_folder(spark, "landing_validation")
     c = classify(pending(_docs(spark, folder)))
-    quarantine(c.where(~F.col("valid")), run_folder(spark, "landing_validation") + "/quarantine")
-    return c.select("path", "feed", "valid", "reason")
+    (c.select("path", "feed", "valid", "reason", F.when(~F.col("valid"), F.col("body")).alias("body"))
+     .write.parquet(f"{out}/outcomes"))
+    outcomes = spark.read.parquet(f"{out}/outcomes")
+    quarantine(outcomes.where(~F.col("valid")), f"{out}/quarantine")
+    return outcomes.select("path", "feed", "valid", "reason")
 
 
 def short_payload_flags(spark: SparkSession, folder: str) -> DataFrame:

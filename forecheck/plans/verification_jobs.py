@@ -63,29 +63,39 @@ def service_scores(spark: SparkSession, folder: str) -> DataFrame:
     return Q.service_scores(Inputs(spark, folder).pairs())
 
 
-def _write_nested(spark: SparkSession, name: str, nested: DataFrame) -> None:
-    nested.write.parquet(run_folder(spark, name) + "/table")
+def _materialize(spark: SparkSession, name: str, build) -> DataFrame:
+    """Write the flat scores once, build the nested table from what was written, return the flat rows.
+
+    ``build(flat) -> (flat, nested)``; the pairs behind the scores are computed
+    a single time.
+    """
+    out = run_folder(spark, name)
+    first_flat, _ = build(None)
+    first_flat.write.parquet(f"{out}/flat")
+    flat = spark.read.parquet(f"{out}/flat")
+    _, nested = build(flat)
+    nested.write.parquet(f"{out}/table")
+    return flat
 
 
 def quality_by_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores per UTC day and service; the nested table is written beside the flat rows."""
     i = Inputs(spark, folder)
-    flat, nested = Q.quality_by_period(i.pairs(), i.services)
-    _write_nested(spark, "quality_by_period", nested)
-    return flat
+    return _materialize(spark, "quality_by_period",
+                        lambda flat: Q.quality_by_period(i.pairs(), i.services, flat=flat))
 
 
 def quality_by_lead(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores per UTC day, lead hour and service; the nested table is written beside the flat rows."""
     i = Inputs(spark, folder)
-    flat, nested = Q.quality_by_lead(i.pairs(), i.services)
-    _write_nested(spark, "quality_by_lead", nested)
-    return flat
+    return _materialize(spark, "quality_by_lead", lambda flat: Q.quality_by_lead(i.pairs(), i.services, flat=flat))
 
 
 def quality_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores per UTC day, city list and service; the nested table is written beside the flat rows."""
     i = Inputs(spark, folder)
-    flat, nested = Q.quality_by_region(i.pairs(), i.zones, i.services)
-    _write_nested(spark, "quality_by_region", nested)
-    return flat
+    return _materialize(spark, "quality_by_region",
+                        lambda flat: Q.quality_by_region(i.pairs(), i.zones, i.services, flat=flat))
 
 
 def rain_contingency_table(spark: SparkSession, folder: str) -> DataFrame:
