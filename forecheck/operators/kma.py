@@ -51,12 +51,25 @@ def kma_wide(long: DataFrame, strict: bool = True) -> DataFrame:
     """One typed row per (issue, target, grid): the maximum of each category after its cast.
 
     Casting comes before the maximum, so repeats resolve numerically; rainfall
-    text compares as text. Unknown categories leave a row of nulls. A single
-    hash/sort aggregation with map-side partial aggregation, so hot grids are
-    combined before the shuffle.
+    text compares as text. Unknown categories leave a row of nulls.
+
+    The numeric categories aggregate with a hash aggregate (partial, map-side,
+    so hot grids are combined before the shuffle). A text maximum would force a
+    sort-based aggregate over the whole table, so rainfall is reduced
+    separately: distinct (key, text) rows first, then the maximum over those few,
+    left-joined back on the key (both sides are hash-partitioned on it).
     """
-    aggs = [F.max(typed_value(c, t, strict)).alias(name) for c, name, t in CATEGORIES]
-    return long.groupBy(*WIDE_KEYS).agg(*aggs)
+    numeric = [F.max(typed_value(c, t, strict)).alias(name) for c, name, t in CATEGORIES if t != "string"]
+    wide = long.groupBy(*WIDE_KEYS).agg(*numeric)
+    texts = [(c, name) for c, name, t in CATEGORIES if t == "string"]
+    for c, name in texts:
+        side = (long.where(F.col("category") == c).select(*WIDE_KEYS, F.col("fcstValue").alias(name))
+                .distinct().groupBy(*WIDE_KEYS).agg(F.max(name).alias(name))
+                .select(*[F.col(k).alias(f"_{k}") for k in WIDE_KEYS], name))
+        # Grid keys may be null; null-safe equality keeps such groups' text.
+        on = [wide[k].eqNullSafe(side[f"_{k}"]) for k in WIDE_KEYS]
+        wide = wide.join(side, on, "left").drop(*[f"_{k}" for k in WIDE_KEYS])
+    return wide.select(*WIDE_KEYS, *[name for _, name, _ in CATEGORIES])
 
 
 def conflicting_values(long: DataFrame) -> DataFrame:

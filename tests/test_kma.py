@@ -92,3 +92,9 @@ def test_standardize_rainfall_and_conditions(spark):
     assert out[B + dt.timedelta(hours=1)].main_desc == "Rain"
     assert (out[B].lat, out[B].lon, out[B].location) == (31.0, 121.0, "1,1")
     assert out[B].target_finish == T + dt.timedelta(hours=1)
+
+
+def test_null_grid_keys_keep_their_text(spark):
+    rows = [("RN1", "2.3mm", None, None, B, T), ("T1H", "4", None, None, B, T), ("RN1", "1.0mm", 1, None, B, T)]
+    got = {r.nx: (r.temp_c, r.precipitation_mm) for r in kma_wide(spark.createDataFrame(rows, LONG)).collect()}
+    assert got == {None: (4, "2.3mm"), 1: (None, "1.0mm")}
