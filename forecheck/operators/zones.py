@@ -59,9 +59,14 @@ def location_zones(fc: DataFrame, index: ZoneIndex) -> DataFrame:
 
 
 def observations_in_zones(obs: DataFrame, index: ZoneIndex) -> DataFrame:
-    """Distinct observation rows of stations inside a zone, with ``zone_id`` and ``station_id``."""
+    """Distinct observation rows of stations inside a zone, with ``zone_id`` and ``station_id``.
+
+    Rows are placed first (a join with the small station-to-zone table) and
+    de-duplicated after, so rows of unzoned stations never enter the shuffle of
+    the row-level ``distinct``. The zone is a function of the station, so the
+    distinct rows are the same.
+    """
     zones = station_zones(obs, index).where(F.col("zone_id").isNotNull()) \
         .select("station_id", "geography", "zone_id")
-    rows = obs.distinct().withColumn("station_id", F.col("station.id")) \
-        .withColumn("geography", F.col("station.geography"))
-    return rows.join(zones, ["station_id", "geography"], "inner").drop("geography")
+    rows = obs.withColumn("station_id", F.col("station.id")).withColumn("geography", F.col("station.geography"))
+    return rows.join(zones, ["station_id", "geography"], "inner").drop("geography").distinct()
