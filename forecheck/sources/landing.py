@@ -216,14 +216,22 @@ def payload_bytes(body="body") -> Column:
 # ---------------------------------------------------------------- scanning files
 
 
-def scan_folder(spark: SparkSession, root: str, stream: bool = False) -> DataFrame:
+def scan_folder(spark: SparkSession, root: str, stream: bool = False, archive_dir: str | None = None,
+                max_files: int | None = None) -> DataFrame:
     """Landed files under ``root`` as ``(path, body, modified_at)``; ``path`` is relative to root.
 
-    Each file is read whole. Works as a batch scan or a file stream.
+    Each file is read whole. Works as a batch scan or a file stream. A stream can
+    move each file it has committed to ``archive_dir`` (``cleanSource=archive``),
+    which keeps the listing of a long-lived landing folder short; ``max_files``
+    caps the files per micro-batch.
     """
     reader = spark.readStream if stream else spark.read
-    opts = {"wholetext": True, "recursiveFileLookup": "true"}
-    df = reader.options(**opts).text(root) if stream else reader.text(root, **opts)
+    opts = {"recursiveFileLookup": "true"}
+    if stream and archive_dir:
+        opts.update({"cleanSource": "archive", "sourceArchiveDir": archive_dir})
+    if stream and max_files:
+        opts["maxFilesPerTrigger"] = str(max_files)
+    df = reader.options(**opts).text(root, wholetext=True)
     base = root.rstrip("/").split(":", 1)[-1].lstrip("/") + "/"
     rel = F.regexp_replace(F.col("_metadata.file_path"), "^.*?" + re.escape(base), "")
     return df.select(rel.alias("path"), F.col("value").alias("body"),
@@ -237,10 +245,24 @@ def landed_table_stream(spark: SparkSession, folder: str, name: str = "landed_fi
     return table_stream(spark, folder, name, LANDED, max_files)
 
 
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory()
+
+
 def table_stream(spark: SparkSession, folder: str, name: str, schema: str,
                  max_files: int | None = None) -> DataFrame:
-    """New Parquet files of table ``name`` in ``folder`` (``name.parquet`` or ``name/``) as a stream."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    """New Parquet files of table ``name`` in ``folder`` as a stream.
+
+    The table may be a folder (``name/`` or ``name.parquet/``) that new files
+    are added to, or single files ``name*.parquet`` placed directly in ``folder``.
+    """
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    base = folder.rstrip("/")
+    for candidate in (f"{base}/{name}", f"{base}/{name}.parquet"):
+        if _is_dir(spark, candidate):
+            return reader.parquet(candidate)
+    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(base)

@@ -101,3 +101,34 @@ def test_daily_scores_and_zone_means_streams_equal_batch(spark, data_root, tmp_p
     assert rows_of(q) == rows_of(daily_scores(pairs))
     means = verification_jobs.zone_observation_means(spark, str(src)).select(*m.columns)
     assert rows_of(m) == rows_of(means)
+
+
+def test_folder_stream_archives_committed_files(spark, tmp_path):
+    from forecheck.sources.landing import scan_folder
+    from forecheck.streaming.runner import append_stream
+    root, archive, out = tmp_path / "landing", tmp_path / "archive", tmp_path / "out"
+    (root / "b" / "kma" / "ultrashort").mkdir(parents=True)
+    # Made-up landed bodies for the test.
+    (root / "b" / "kma" / "ultrashort" / "a.json").write_text('{"response": {}}')
+    (root / "b" / "kma" / "ultrashort" / "b.json").write_text("<xml/>")
+    docs = scan_folder(spark, str(root), stream=True, archive_dir=str(archive))
+    append_stream(docs, str(out / "t"), str(out / "c"))
+    append_stream(scan_folder(spark, str(root), stream=True, archive_dir=str(archive)), str(out / "t"), str(out / "c"))
+    got = sorted((r.path, r.body) for r in spark.read.parquet(str(out / "t")).collect())
+    assert got == [("b/kma/ultrashort/a.json", '{"response": {}}'), ("b/kma/ultrashort/b.json", "<xml/>")]
+
+
+def test_bounded_metno_versions_drop_repeats(spark, tmp_path):
+    import datetime as dt
+    from forecheck.streaming.stateful import metno_versions_bounded
+    t0 = dt.datetime(2026, 1, 1)
+    body = '{"properties": {"meta": {"updated_at": "%s"}}}'
+    rows = [("b/metno/hourly/metno_hr_fc_1_2_2026-01-01_0%d-00.json" % i, body % v, t0 + dt.timedelta(hours=i))
+            for i, v in enumerate(["A", "A", "B", "A"])]
+    src = tmp_path / "src"
+    src.mkdir()
+    spark.createDataFrame(rows, "path string, body string, modified_at timestamp").write.parquet(str(src / "landed_files"))
+    from forecheck.sources.landing import landed_table_stream
+    metno_versions_bounded(landed_table_stream(spark, str(src)), str(tmp_path / "out"))
+    got = sorted(r.version for r in spark.read.parquet(str(tmp_path / "out" / "versions")).collect())
+    assert got == ["A", "B"]
