@@ -98,3 +98,23 @@ def test_null_grid_keys_keep_their_text(spark):
     rows = [("RN1", "2.3mm", None, None, B, T), ("T1H", "4", None, None, B, T), ("RN1", "1.0mm", 1, None, B, T)]
     got = {r.nx: (r.temp_c, r.precipitation_mm) for r in kma_wide(spark.createDataFrame(rows, LONG)).collect()}
     assert got == {None: (4, "2.3mm"), 1: (None, "1.0mm")}
+
+
+def test_failed_load_is_invisible_and_reloaded(spark, tmp_path):
+    from forecheck.plans.loads import load_feed, read_loaded
+    from forecheck.schemas import KMA_LONG
+    body = _doc([_item("T1H", "9")])
+    docs = spark.createDataFrame([("b/kma/ultrashort/a.json", body, B), ("b/kma/ultrashort/x.json", "<x/>", B)],
+                                 "path string, body string, modified_at timestamp")
+    out = str(tmp_path / "load")
+    # A load that appended its rows and then failed before writing the ledger.
+    (kma.forecast_rows(classify(pending(docs)).where("valid"))
+     .write.parquet(f"{out}/raw/load_id=crashed"))
+    assert read_loaded(spark, out, KMA_LONG).count() == 0
+    res = load_feed(docs, None, "kma_forecast", kma.forecast_rows, KMA_LONG, out)
+    assert res.wrote and read_loaded(spark, out, KMA_LONG).count() == 1
+    ledger = spark.read.parquet(f"{out}/ledger")
+    again = load_feed(docs, ledger, "kma_forecast", kma.forecast_rows, KMA_LONG, out)
+    assert not again.wrote and read_loaded(spark, out, KMA_LONG).count() == 1
+    assert sorted((r.path, r.outcome) for r in spark.read.parquet(f"{out}/ledger").collect()) == \
+        [("b/kma/ultrashort/a.json", "done"), ("b/kma/ultrashort/x.json", "invalid")]
