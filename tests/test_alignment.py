@@ -99,7 +99,8 @@ def _close(a, b):
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_pairs_match_brute_force(spark, data_root, folder):
     path = str(data_root / folder)
-    read = lambda t: spark.read.parquet(f"{path}/{t}.parquet")
+    def read(t):
+        return spark.read.parquet(f"{path}/{t}.parquet")
     got = {(r.service, r.zone_id, r.target_start, r.forecast_before_hr): r
            for r in A.forecast_observation_pairs(read("point_forecasts"), read("station_obs"),
                                                  read("forecast_zones")).collect()}
@@ -140,7 +141,8 @@ def test_metric_properties(spark):
 
 def test_perfect_forecast_scores_zero(spark, data_root):
     path = str(data_root / "sf0.01")
-    read = lambda t: spark.read.parquet(f"{path}/{t}.parquet")
+    def read(t):
+        return spark.read.parquet(f"{path}/{t}.parquet")
     idx = ZoneIndex(read("forecast_zones"))
     pairs = A.forecast_observation_pairs(read("point_forecasts"), read("station_obs"), read("forecast_zones"), idx)
     perfect = pairs.select("service", "zone_id", "target_start", "forecast_before_hr",

@@ -40,6 +40,7 @@ def test_max_gap_hours(spark):
 
 
 def test_metno_versions_a_a_b_a(spark):
+    # Made-up MET Norway bodies for the test, one of them not JSON.
     def body(v):
         return '{"properties": {"meta": {"updated_at": "%s"}, "timeseries": []}}' % v
     rows = [(f"b/metno/hourly/metno_hr_fc_10.7_5_2026-01-0{i + 1}_00-00.json", body(v), T0)
@@ -98,6 +99,7 @@ def test_missing_fetches_and_outages_match_brute_force(spark, data_root):
 
 
 def test_duplicate_bodies_and_freshness(spark):
+    # Made-up landed files for the test.
     rows = [("b/kma/ultrashort/a.json", "X", T0), ("b/kma/ultrashort/done/b.json", "X", T0),
             ("b/kma/ultrashort/c.json", "x", T0), ("b/metno/hourly/last_modified/1_2", "X", T0),
             ("b/kma/ultrashort/d.json", "", T0), ("b/kma/ultrashort/e.json", "", T0)]

@@ -1,4 +1,4 @@
-"""KMA documents and the wide pivot: the reference's cast and maximum rules."""
+"""KMA documents and the wide pivot: casts before the maximum, text maximum for rainfall, strictness."""
 
 from __future__ import annotations
 
@@ -23,6 +23,7 @@ def _item(cat, val, base="1430", fdate="20210725", ftime="1500"):
 
 
 def _doc(items):
+    # Made-up KMA response envelope for the test.
     return json.dumps({"response": {"body": {"items": {"item": items}}}})
 
 

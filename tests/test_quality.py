@@ -80,7 +80,8 @@ def test_quality_by_region_pools_zones_with_equal_city_lists(spark):
 
 def test_forecast_v_obs_round_trip(spark, data_root):
     path = str(data_root / "sf0.01")
-    read = lambda t: spark.read.parquet(f"{path}/{t}.parquet")
+    def read(t):
+        return spark.read.parquet(f"{path}/{t}.parquet")
     idx = ZoneIndex(read("forecast_zones"))
     means = A.zone_observation_means(read("station_obs"), idx)
     pairs = A.pair_forecasts(A.hourly_forecasts_in_zones(read("point_forecasts"), idx), means)

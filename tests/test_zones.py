@@ -43,7 +43,8 @@ def _zoned_obs(folder):
 def test_station_activity_and_outliers(spark, data_root):
     folder = str(data_root / "odd")
     obs = _zoned_obs(folder)
-    read = lambda t: spark.read.parquet(f"{folder}/{t}.parquet")
+    def read(t):
+        return spark.read.parquet(f"{folder}/{t}.parquet")
     idx = Z.ZoneIndex(read("forecast_zones"))
     zoned = obs[obs.zone_id.notna()].copy()
     zoned["day"] = zoned.observed_at.dt.floor("D")
