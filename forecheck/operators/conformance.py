@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecheck.sources.landing import catalog, in_state_folder, parsed, pending_feed
+from forecheck.sources.landing import catalog, parsed, pending_feed
 
 # Declared fields per object level of each feed: {level path: {key: kind}}.
 _KMA_ITEM = {"baseDate": "string", "baseTime": "string", "category": "string", "fcstDate": "string",

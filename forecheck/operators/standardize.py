@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecheck.functions.geo import ring_centre
-from forecheck.functions.text import compass_degrees, kma_rainfall_mm, strip, tidy_text, wind_speed_ms
+from forecheck.functions.text import compass_degrees, kma_rainfall_mm, strip, wind_speed_ms
 from forecheck.functions.time import (day_start, epoch_seconds, lead_hours, local_day_start,
                                       month_start, plus_hours, week_start)
 from forecheck.schemas import MEASURES
@@ -188,9 +188,6 @@ def union_forecasts(*frames: DataFrame) -> DataFrame:
     return out.select(*cols)
 
 
-__all__ = ["nws", "owm_hourly", "owm_daily", "owm_observations", "with_service", "with_lead_time",
-           "latest_per_lead", "with_periods", "union_forecasts", "tidy_text"]
-
 
 # KMA observation categories used by the standard table, and their types.
 KMA_OBS_CATEGORIES = {"T1H": "double", "RN1": "string", "PTY": "bigint", "REH": "double", "UUU": "double",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecheck.functions.time import day_start, hour_buckets, hour_start, local_day_start, plus_hours
+from forecheck.functions.time import day_start, hour_start, local_day_start, plus_hours
 from forecheck.operators.align import match_windows
 from forecheck.operators.standardize import KELVIN, with_lead_time
 from forecheck.operators.zones import ZoneIndex, observations_in_zones
@@ -196,7 +196,3 @@ def station_outliers(obs: DataFrame, index: ZoneIndex, low: float = -80.0, high:
             .select("station_id", "observed_at", "temp_c", "zone_id",
                     F.when(F.col("zone_id").isNotNull(), F.col("zone_median")).alias("zone_median"), "reason"))
 
-
-__all__ = ["rain_contingency", "pop_reliability", "persistence_skill", "service_rank", "lead_error_growth",
-           "error_quantiles", "bias_correction", "daily_extremes", "forecast_coverage", "alerts_by_hour",
-           "zone_station_activity", "station_outliers", "hour_buckets"]

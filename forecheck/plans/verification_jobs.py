@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from forecheck.operators import align as A, quality as Q, verification as V
 from forecheck.operators.zones import ZoneIndex, observations_in_zones
