@@ -2,10 +2,10 @@
 -- Valid: a JSON object whose response.body.items.item is an array and every item has
 -- baseDate/fcstDate (YYYYMMDD) and baseTime/fcstTime (HHMM) forming real times; read at +09:00.
 WITH docs AS (
-  SELECT path, body FROM landed_files
+  SELECT path, j AS body FROM (SELECT path, CASE WHEN json_valid(body) THEN body END AS j FROM landed_files)
   WHERE regexp_matches(path, '^[^/]+/kma/ultrashort/[^/]+$')
     AND path NOT IN (SELECT path FROM load_ledger)
-    AND json_valid(body) AND json_type(body) = 'OBJECT'
+    AND json_type(body) = 'OBJECT'
     AND json_type(body, '$.response.body.items.item') = 'ARRAY'),
 items AS (
   SELECT path, unnest(CAST(json_extract(body, '$.response.body.items.item') AS JSON[])) AS item FROM docs),
