@@ -1,53 +1,15 @@
 -- Pending files and UTF-8 bytes per feed and validity, with each feed's body rules.
-WITH pending AS (
+WITH docs AS (
   SELECT path, body,
     CASE WHEN regexp_matches(path, '^[^/]+/kma/ultrashort/[^/]+$') THEN 'kma_forecast'
          WHEN regexp_matches(path, '^[^/]+/kma/current/[^/]+$') THEN 'kma_observation'
          WHEN regexp_matches(path, '^[^/]+/nws/hourly/[^/]+$') THEN 'nws_forecast'
          WHEN regexp_matches(path, '^[^/]+/metno/hourly/[^/]+$') THEN 'metno_forecast'
          WHEN regexp_matches(path, '^owm-[^/]*/[^/]+$') THEN 'owm_onecall' END AS feed
-  FROM landed_files),
-parsed AS (
-  SELECT path, feed, body, CASE WHEN json_valid(body) THEN body END AS j FROM pending WHERE feed IS NOT NULL),
-obj AS (
-  SELECT path, feed, body, j, coalesce(json_type(j) = 'OBJECT', false) AS is_obj FROM parsed),
-kma_items AS (
-  SELECT path, feed, unnest(CAST(json_extract(j, '$.response.body.items.item') AS JSON[])) AS item
-  FROM obj
-  WHERE is_obj AND feed IN ('kma_forecast', 'kma_observation')
-    AND json_type(j, '$.response.body.items.item') = 'ARRAY'),
-kma_bad AS (
-  SELECT DISTINCT path FROM kma_items
-  WHERE NOT coalesce(
-    regexp_full_match(item->>'baseDate', '[0-9]{8}') AND regexp_full_match(item->>'baseTime', '[0-9]{4}')
-    AND try_strptime((item->>'baseDate') || (item->>'baseTime'), '%Y%m%d%H%M') IS NOT NULL
-    AND (feed = 'kma_observation' OR (
-      regexp_full_match(item->>'fcstDate', '[0-9]{8}') AND regexp_full_match(item->>'fcstTime', '[0-9]{4}')
-      AND try_strptime((item->>'fcstDate') || (item->>'fcstTime'), '%Y%m%d%H%M') IS NOT NULL)), false)),
-owm_parts AS (
-  SELECT path, json_type(j, '$.current.rain') AS t FROM obj WHERE is_obj AND feed = 'owm_onecall'
-  UNION ALL SELECT path, json_type(j, '$.current.snow') FROM obj WHERE is_obj AND feed = 'owm_onecall'
-  UNION ALL
-  SELECT path, json_type(h, '$.rain') FROM (
-    SELECT path, unnest(CAST(json_extract(j, '$.hourly') AS JSON[])) AS h FROM obj
-    WHERE is_obj AND feed = 'owm_onecall' AND json_type(j, '$.hourly') = 'ARRAY')
-  UNION ALL
-  SELECT path, json_type(h, '$.snow') FROM (
-    SELECT path, unnest(CAST(json_extract(j, '$.hourly') AS JSON[])) AS h FROM obj
-    WHERE is_obj AND feed = 'owm_onecall' AND json_type(j, '$.hourly') = 'ARRAY')),
-owm_bad AS (SELECT DISTINCT path FROM owm_parts WHERE t IS NOT NULL AND t <> 'OBJECT'),
-judged AS (
-  SELECT feed, body,
-    is_obj AND CASE feed
-      WHEN 'kma_forecast' THEN json_type(j, '$.response.body.items.item') = 'ARRAY' AND path NOT IN (SELECT path FROM kma_bad)
-      WHEN 'kma_observation' THEN json_type(j, '$.response.body.items.item') = 'ARRAY' AND path NOT IN (SELECT path FROM kma_bad)
-      WHEN 'nws_forecast' THEN coalesce(json_type(j, '$.properties') <> 'NULL', false) AND json_exists(j, '$.geometry')
-      WHEN 'owm_onecall' THEN json_type(j, '$.current') = 'OBJECT' AND json_type(j, '$.hourly') = 'ARRAY'
-                              AND path NOT IN (SELECT path FROM owm_bad)
-      WHEN 'metno_forecast' THEN json_type(j, '$.properties.timeseries') = 'ARRAY' END AS valid
-  FROM obj)
-SELECT feed, coalesce(valid, false) AS valid, count(*) AS n_files, CAST(sum(strlen(body)) AS BIGINT) AS n_bytes
-FROM (SELECT feed, body, valid FROM judged
-      UNION ALL
-      SELECT feed, body, false FROM pending WHERE feed IS NOT NULL AND path NOT IN (SELECT path FROM obj))
+  FROM landed_files
+  WHERE regexp_matches(path, '^[^/]+/kma/(ultrashort|current)/[^/]+$') OR regexp_matches(path, '^[^/]+/nws/hourly/[^/]+$')
+     OR regexp_matches(path, '^[^/]+/metno/hourly/[^/]+$') OR regexp_matches(path, '^owm-[^/]*/[^/]+$')),
+{sql:parts/document_validity}
+SELECT d.feed, v.valid, count(*) AS n_files, CAST(sum(strlen(d.body)) AS BIGINT) AS n_bytes
+FROM docs d JOIN validity v ON v.path = d.path
 GROUP BY 1, 2
