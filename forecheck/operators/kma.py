@@ -183,7 +183,7 @@ def standardize(wide: DataFrame, targets: DataFrame, codes: DataFrame) -> DataFr
     desc = F.when(F.col("pty.main_desc").isNotNull(), F.col("pty")).otherwise(F.col("sky"))
     extra = F.to_json(F.struct(
         F.col("precipitation_mm").alias("rainfall_text"), "sky_code", "ew_wind_ms", "ns_wind_ms",
-        "humidity_pct", "precipitation_code", "lightning_code"))
+        "humidity_pct", "precipitation_code", "lightning_code"), {"ignoreNullFields": "false"})
     return w.select(
         F.lit("kma").alias("service"),
         F.concat_ws(",", F.col("nx").cast("string"), F.col("ny").cast("string")).alias("location"),

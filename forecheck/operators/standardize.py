@@ -24,6 +24,11 @@ def _null(t: str) -> Column:
     return F.lit(None).cast(t)
 
 
+def extra_json(fields: Column) -> Column:
+    """Unused provider fields (a struct) as JSON text, null fields kept so every row has the same keys."""
+    return F.to_json(fields, {"ignoreNullFields": "false"})
+
+
 def _amount(*cols: Column) -> Column:
     """Sum of amounts where an absent amount counts as 0."""
     return reduce(lambda a, b: a + b, [F.coalesce(c, F.lit(0.0)) for c in cols])
@@ -51,7 +56,7 @@ def nws(raw: DataFrame, codes: DataFrame) -> DataFrame:
         short.alias("sub_desc"), temp.alias("temp_c"), wind_speed_ms("p.windSpeed").alias("wind_speed_ms"),
         compass_degrees("p.windDirection").alias("wind_dir_deg"),
         _null("double").alias("precipitation_prob"), _null("double").alias("uv_index"),
-        F.to_json(F.struct(F.col("p.number").alias("number"), F.col("p.isDaytime").alias("isDaytime"),
+        extra_json(F.struct(F.col("p.number").alias("number"), F.col("p.isDaytime").alias("isDaytime"),
                            F.col("p.windSpeed").alias("windSpeed"),
                            F.col("p.windDirection").alias("windDirection"),
                            F.col("p.temperatureTrend").alias("temperatureTrend")))
@@ -78,7 +83,7 @@ def owm_hourly(raw: DataFrame) -> DataFrame:
         (F.col("h.temp") - KELVIN).alias("temp_c"), F.col("h.wind_speed").alias("wind_speed_ms"),
         F.col("h.wind_deg").alias("wind_dir_deg"), F.col("h.pop").alias("precipitation_prob"),
         F.col("h.uvi").alias("uv_index"),
-        F.to_json(F.struct(*[F.col(f"h.{k}").alias(k) for k in
+        extra_json(F.struct(*[F.col(f"h.{k}").alias(k) for k in
                              ["clouds", "humidity", "dew_point", "visibility", "pressure",
                               "feels_like", "wind_gust"]])).alias("extra_conditions"))
 
@@ -100,7 +105,7 @@ def owm_daily(raw: DataFrame) -> DataFrame:
         F.when(n > 0, total / n - KELVIN).alias("temp_c"), F.col("d.wind_speed").alias("wind_speed_ms"),
         F.col("d.wind_deg").alias("wind_dir_deg"), F.col("d.pop").alias("precipitation_prob"),
         F.col("d.uvi").alias("uv_index"),
-        F.to_json(F.struct(F.col("d.temp.min").alias("temp_min"), F.col("d.temp.max").alias("temp_max"),
+        extra_json(F.struct(F.col("d.temp.min").alias("temp_min"), F.col("d.temp.max").alias("temp_max"),
                            *[F.col(f"d.{k}").alias(k) for k in
                              ["clouds", "humidity", "pressure", "dew_point", "wind_gust", "moon_phase"]]))
         .alias("extra_conditions"))
@@ -132,7 +137,7 @@ def owm_observations(raw: DataFrame, services: DataFrame, service_name: str = "o
         F.col("current_wind_deg").alias("wind_dir_deg"),
         F.when(precip > 0, 1.0).otherwise(0.0).alias("precipitation_prob"),
         F.col("current_uvi").alias("uv_index"),
-        F.to_json(F.struct(*[F.col(f"current_{k}").alias(k) for k in
+        extra_json(F.struct(*[F.col(f"current_{k}").alias(k) for k in
                              ["humidity", "pressure", "clouds", "dew_point", "visibility",
                               "feels_like", "wind_gust"]])).alias("extra_conditions"))
     return obs.select("station", "obs_service", "observed_at", *MEASURES)
@@ -223,7 +228,7 @@ def kma_observations(obs_long: DataFrame, targets: DataFrame, services: DataFram
                     F.col("VEC").alias("wind_dir_deg"),
                     F.when(rain > 0, 1.0).when(rain == 0, 0.0).alias("precipitation_prob"),
                     _null("double").alias("uv_index"),
-                    F.to_json(F.struct(F.col("REH").alias("humidity_pct"), F.col("UUU").alias("ew_wind_ms"),
+                    extra_json(F.struct(F.col("REH").alias("humidity_pct"), F.col("UUU").alias("ew_wind_ms"),
                                        F.col("VVV").alias("ns_wind_ms"), F.col("nx"), F.col("ny")))
                     .alias("extra_conditions")))
     return rows.select("station", "obs_service", "observed_at", *MEASURES)
