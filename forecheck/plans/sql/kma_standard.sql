@@ -1,0 +1,29 @@
+-- Wide KMA rows as standard one-hour forecasts: grid position from the polling targets, conditions from
+-- the precipitation code when it has a description (else the sky code), rainfall text in millimetres.
+WITH w AS ({sql:kma_wide}),
+grid AS (
+  SELECT grid_x AS nx, grid_y AS ny, arg_min(struct_pack(lat := lat, lon := lon), target_id) AS pos
+  FROM fetch_targets WHERE feed = 'kma_forecast' GROUP BY grid_x, grid_y),
+codes AS (SELECT DISTINCT field, code, main_desc, sub_desc FROM condition_codes WHERE provider = 'kma')
+SELECT 'kma' AS service, concat_ws(',', CAST(w.nx AS VARCHAR), CAST(w.ny AS VARCHAR)) AS location,
+  g.pos.lat AS lat, g.pos.lon AS lon, w.baseTimestamp AS issued_at, w.fcstTimestamp AS target_start,
+  w.fcstTimestamp + INTERVAL 1 HOUR AS target_finish,
+  CASE WHEN trim(w.precipitation_mm) = '강수없음' THEN 0.0
+       WHEN regexp_matches(w.precipitation_mm, '(-?[0-9]+(\.[0-9]+)?)\s*~\s*(-?[0-9]+(\.[0-9]+)?)')
+         THEN (CAST(regexp_extract(w.precipitation_mm, '(-?[0-9]+(\.[0-9]+)?)\s*~\s*(-?[0-9]+(\.[0-9]+)?)', 1) AS DOUBLE)
+               + CAST(regexp_extract(w.precipitation_mm, '(-?[0-9]+(\.[0-9]+)?)\s*~\s*(-?[0-9]+(\.[0-9]+)?)', 3) AS DOUBLE)) / 2
+       ELSE TRY_CAST(NULLIF(regexp_extract(w.precipitation_mm, '(-?[0-9]+(\.[0-9]+)?)', 1), '') AS DOUBLE) END
+    AS precipitation_mm,
+  CASE WHEN pty.main_desc IS NOT NULL THEN pty.main_desc ELSE sky.main_desc END AS main_desc,
+  CASE WHEN pty.main_desc IS NOT NULL THEN pty.sub_desc ELSE sky.sub_desc END AS sub_desc,
+  CAST(w.temp_c AS DOUBLE) AS temp_c, CAST(w.wind_speed_ms AS DOUBLE) AS wind_speed_ms,
+  CAST(w.wind_dir_deg AS DOUBLE) AS wind_dir_deg,
+  CAST(NULL AS DOUBLE) AS precipitation_prob, CAST(NULL AS DOUBLE) AS uv_index,
+  CAST(to_json(struct_pack(rainfall_text := w.precipitation_mm, sky_code := w.sky_code, ew_wind_ms := w.ew_wind_ms,
+                           ns_wind_ms := w.ns_wind_ms, humidity_pct := w.humidity_pct,
+                           precipitation_code := w.precipitation_code, lightning_code := w.lightning_code)) AS VARCHAR)
+    AS extra_conditions
+FROM w
+LEFT JOIN grid g ON g.nx = w.nx AND g.ny = w.ny
+LEFT JOIN codes pty ON pty.field = 'PTY' AND pty.code = CAST(w.precipitation_code AS VARCHAR)
+LEFT JOIN codes sky ON sky.field = 'SKY' AND sky.code = CAST(w.sky_code AS VARCHAR)
