@@ -181,8 +181,10 @@ def standardize(wide: DataFrame, targets: DataFrame, codes: DataFrame) -> DataFr
          .withColumn("sky_code_text", F.col("sky_code").cast("string"))
          .join(pty, "pty_code", "left").join(sky, "sky_code_text", "left"))
     desc = F.when(F.col("pty.main_desc").isNotNull(), F.col("pty")).otherwise(F.col("sky"))
+    # Adding 0.0 turns a negative zero into 0.0, so the text does not depend on how -0.0 is printed.
     extra = F.to_json(F.struct(
-        F.col("precipitation_mm").alias("rainfall_text"), "sky_code", "ew_wind_ms", "ns_wind_ms",
+        F.col("precipitation_mm").alias("rainfall_text"), "sky_code",
+        (F.col("ew_wind_ms") + 0.0).alias("ew_wind_ms"), (F.col("ns_wind_ms") + 0.0).alias("ns_wind_ms"),
         "humidity_pct", "precipitation_code", "lightning_code"), {"ignoreNullFields": "false"})
     return w.select(
         F.lit("kma").alias("service"),

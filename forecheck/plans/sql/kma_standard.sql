@@ -19,8 +19,8 @@ SELECT 'kma' AS service, concat_ws(',', CAST(w.nx AS VARCHAR), CAST(w.ny AS VARC
   CAST(w.temp_c AS DOUBLE) AS temp_c, CAST(w.wind_speed_ms AS DOUBLE) AS wind_speed_ms,
   CAST(w.wind_dir_deg AS DOUBLE) AS wind_dir_deg,
   CAST(NULL AS DOUBLE) AS precipitation_prob, CAST(NULL AS DOUBLE) AS uv_index,
-  CAST(to_json(struct_pack(rainfall_text := w.precipitation_mm, sky_code := w.sky_code, ew_wind_ms := w.ew_wind_ms,
-                           ns_wind_ms := w.ns_wind_ms, humidity_pct := w.humidity_pct,
+  CAST(to_json(struct_pack(rainfall_text := w.precipitation_mm, sky_code := w.sky_code, ew_wind_ms := w.ew_wind_ms + 0.0,
+                           ns_wind_ms := w.ns_wind_ms + 0.0, humidity_pct := w.humidity_pct,
                            precipitation_code := w.precipitation_code, lightning_code := w.lightning_code)) AS VARCHAR)
     AS extra_conditions
 FROM w
