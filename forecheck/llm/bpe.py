@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 from array import array
+from collections.abc import Sequence
 
 import regex
 from pyspark.sql import DataFrame
@@ -127,8 +128,8 @@ def encode_and_decode(docs: DataFrame, tokenizer_file: str, keep=("doc_id",)) ->
     return map_texts(docs, start, "ids binary, decoded string", keep)
 
 
-def round_trip_digests(docs: DataFrame, tokenizer_file: str) -> DataFrame:
-    """Per document: doc_id, n_tokens, and SHA-256 of its ids and of the decoded text."""
+def round_trip_digests(docs: DataFrame, tokenizer_file: str, also: Sequence[str] = ()) -> DataFrame:
+    """Per document: doc_id, n_tokens, SHA-256 of its ids and of the decoded text, and the columns ``also``."""
     return encode_and_decode(docs, tokenizer_file).select(
         "doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256"))
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256"), *also)
