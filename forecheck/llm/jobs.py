@@ -100,8 +100,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop the lines that ten or more documents share; the documents stay."""
-    return line_dedup.without_shared_lines(docs)
+    """Drop the lines that ten or more documents share; the documents stay, and n_chars follows the text."""
+    return line_dedup.without_shared_lines(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
