@@ -7,6 +7,7 @@ changes three leaves, in logarithmic time each, which keeps very long words chea
 from __future__ import annotations
 
 import json
+import unicodedata
 from array import array
 from collections.abc import Sequence
 
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from forecheck.llm.chunks import REMEMBERED, ChunkEncoder
+from forecheck.llm.chunks import ChunkEncoder
 from forecheck.llm.rows import map_texts
 
 _NONE = 1 << 62
@@ -72,37 +73,43 @@ class Bpe:
         model = data["model"]
         if model["type"] != "BPE" or model["continuing_subword_prefix"] or model["unk_token"] or data["decoder"]:
             raise ValueError("only BPE without unknown token, subword prefix and decoder is supported")
-        self.suffix, vocab = model["end_of_word_suffix"] or "", model["vocab"]
+        suffix, vocab = model["end_of_word_suffix"] or "", model["vocab"]
         pairs = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
         self.ranks = {(vocab[a], vocab[b]): r for r, (a, b) in enumerate(pairs)}
         self.made = [vocab[a + b] for a, b in pairs]
-        self.vocab, self.special = vocab, {t["content"]: t["id"] for t in data["added_tokens"]}
+        # The vocabulary writes visible Latin-1 bytes as themselves, and the others, in order, from U+0100 on.
+        shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        hidden = [b for b in range(256) if b not in shown]
+        letters = {b: chr(b) for b in shown} | {b: chr(256 + i) for i, b in enumerate(hidden)}
+        self.byte_of = {c: b for b, c in letters.items()}
+        self.inner = [vocab[letters[b]] for b in range(256)]
+        self.last = [vocab[letters[b] + suffix] for b in range(256)]
+        self.special = {t["content"]: t["id"] for t in data["added_tokens"]}
         self.tokens = {i: t for t, i in [*vocab.items(), *self.special.items()]}
         self.split_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self.split_ascii = regex.compile(data["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
-        self.known: dict[str, bytes] = {}
         self.encode = ChunkEncoder(lambda chunks: [self._chunk(c) for c in chunks])
 
-    def _piece(self, piece: str) -> bytes:
-        """Ids of one piece, given in the byte alphabet of the vocabulary."""
-        if (ids := self.known.get(piece)) is None:
-            if len(self.known) > REMEMBERED:
-                self.known = {}
-            symbols = [self.vocab[c] for c in piece[:-1]] + [self.vocab[piece[-1] + self.suffix]]
-            ids = self.known[piece] = array("I", merge(symbols, self.ranks, self.made)).tobytes()
-        return ids
+    def _piece(self, piece: bytes) -> bytes:
+        """Ids of one piece, given in UTF-8."""
+        symbols = [self.inner[b] for b in piece]
+        symbols[-1] = self.last[piece[-1]]
+        return array("I", merge(symbols, self.ranks, self.made)).tobytes()
 
     def _chunk(self, chunk: str) -> bytes:
+        # Letters alone are one piece; printable ASCII has nothing to normalise but its case.
+        if chunk.isalpha() and unicodedata.is_normalized("NFC", chunk) and "\u03a3" not in chunk:
+            return self._piece(chunk.lower().encode())
         if chunk.isascii() and chunk.isprintable() and "<" not in chunk:
-            # Printable ASCII stands for itself in the byte alphabet, and lower-casing is all there is to normalise.
-            return b"".join(map(self._piece, self.split_ascii.findall(chunk.lower())))
+            return b"".join([self._piece(p.encode()) for p in self.split_ascii.findall(chunk.lower())])
         out = []
         for part in self.split_special.split(chunk) if self.split_special else [chunk]:
             if part in self.special:
                 out.append(array("I", [self.special[part]]).tobytes())
             elif part:
                 clean = self.library.normalizer.normalize_str(part)
-                out += [self._piece(p) for p, _ in self.library.pre_tokenizer.pre_tokenize_str(clean)]
+                out += [self._piece(bytes(map(self.byte_of.__getitem__, p)))
+                        for p, _ in self.library.pre_tokenizer.pre_tokenize_str(clean)]
         return b"".join(out)
 
     def decode(self, ids: bytes) -> str:

@@ -2,10 +2,24 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable
 
-# Chunks whose ids a task remembers; it starts afresh beyond, which costs time but changes nothing.
+# Chunks whose ids a task remembers; beyond it keeps those of the last texts, which holds the common ones.
 REMEMBERED = 400_000
+_FINAL_MARK = re.compile(r"[.,;:!?](?<=[a-z].)(?=[ \n]|$)")
+
+
+def plain(text: str) -> str:
+    """A text with the same tokens and fewer distinct chunks: in lower case, final marks set apart.
+
+    The tokenizers lower-case letter by letter, which differs from Python's way for a capital sigma alone.
+    They always split a word from its mark. Texts that may hold special tokens, which are told from
+    ordinary text by their case, stay as they are.
+    """
+    if "<|" in text or "\u03a3" in text:
+        return text
+    return _FINAL_MARK.sub(r" \g<0>", text.lower())
 
 
 class ChunkEncoder:
@@ -20,9 +34,11 @@ class ChunkEncoder:
         self.known: dict[str, bytes] = {"": b""}
 
     def __call__(self, texts: list[str]) -> list[bytes]:
-        chunks = [t.replace("\n", " ").split(" ") for t in texts]
-        if len(self.known) > REMEMBERED:
-            self.known = {"": b""}
-        new = list(set().union(*chunks) - self.known.keys())
+        chunks = [plain(t).replace("\n", " ").split(" ") for t in texts]
+        distinct = set().union([""], *chunks)
+        new = list(distinct - self.known.keys())
         self.known.update(zip(new, self.encode_new(new)))
-        return [b"".join(map(self.known.__getitem__, c)) for c in chunks]
+        ids = [b"".join(map(self.known.__getitem__, c)) for c in chunks]
+        if len(self.known) > REMEMBERED:
+            self.known = {c: self.known[c] for c in distinct}
+        return ids

@@ -13,19 +13,34 @@ LAYOUTS = {1: (60, 1), 2: (30, 2), 3: (20, 3), 4: (15, 4), 5: (12, 5), 6: (10, 6
            9: (6, 10), 10: (5, 12), 11: (4, 15), 12: (3, 20), 13: (2, 30), 14: (1, 60)}
 
 
+_LIMITS = np.array([1 << bits for _, bits in LAYOUTS.values()], np.uint64)
+
+
+def _narrowest(values: np.ndarray) -> np.ndarray:
+    """The first selector wide enough for each value; one more than there are if none is."""
+    return (np.searchsorted(_LIMITS, values, "right") + 1).astype(np.uint8)
+
+
+_SMALL = _narrowest(np.arange(1 << 16, dtype=np.uint64))
+
+
 def pack(values: np.ndarray) -> bytes:
     """The words of the values, each holding as many as fit from where the last one ended."""
     values = np.ascontiguousarray(values, np.uint64)
     n = len(values)
-    step, chosen = np.zeros(n, np.int64), np.zeros(n, np.uint64)
-    for selector, (count, bits) in reversed(LAYOUTS.items()):
-        fits = values < np.uint64(1 << bits)
-        if count > n or not fits.any():
-            continue
-        misses = np.concatenate(([0], np.cumsum(~fits)))
-        whole = np.flatnonzero(misses[count:] == misses[:-count])
-        step[whole], chosen[whole] = count, selector
-    starts, at, jumps = [], 0, np.maximum(step, 1).tolist()
+    # The narrowest selector of each value, then of each window: windows are doubled, and two make one between.
+    widest = _SMALL[values] if n and values.max() < len(_SMALL) else _narrowest(values)
+    chosen, step = np.where(widest > len(LAYOUTS), 0, len(LAYOUTS)).astype(np.uint8), np.ones(n, np.uint8)
+    spans = {1: widest}
+    while 2 * (size := max(spans)) <= min(n, 60):
+        spans[2 * size] = np.maximum(spans[size][:-size], spans[size][size:])
+    for selector, (count, _) in reversed(LAYOUTS.items()):
+        if 1 < count <= n:
+            half = max(s for s in spans if s <= count)
+            most = np.maximum(spans[half][:n - count + 1], spans[half][count - half:][:n - count + 1])
+            whole = most <= selector
+            chosen[:len(whole)][whole], step[:len(whole)][whole] = selector, count
+    starts, at, jumps = [], 0, step.tolist()
     while at < n:
         starts.append(at)
         at += jumps[at]

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from forecheck.llm.chunks import REMEMBERED, ChunkEncoder
+from forecheck.llm.chunks import ChunkEncoder
 from forecheck.llm.rows import TEXTS_AT_ONCE, map_batches
 from forecheck.llm.simple8b import pack, unpack
 
@@ -30,32 +30,25 @@ _NAMES = ["part", "start", "doc_ids", "lengths", "words"]
 def library_encoder(spec: str) -> ChunkEncoder:
     """Encodes with the ``tokenizers`` library, each distinct chunk of white-space-free text once.
 
-    A plain word with a final mark always splits before the mark, so both are looked up on their own,
-    and new plain words go to the library together: each ends in a word-end token.
+    Chunks of letters alone are one piece each, whose last token is the only one with a word end, so they go to the
+    library as one text and are told apart afterwards.
     """
     tokenizer = Tokenizer.from_str(spec)
     vocab = tokenizer.get_vocab()
     ends = np.zeros(max(vocab.values()) + 1, bool)
     ends[[i for t, i in vocab.items() if t.endswith("</w>")]] = True
-    words: dict[str, bytes] = {}
 
     def batch(texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode_new(chunks: list[str]) -> list[bytes]:
-        if len(words) > REMEMBERED:
-            words.clear()
-        parts = []
-        for c in chunks:
-            core, mark = (c[:-1], c[-1]) if c[-1] in ".,;:!?" else (c, "")
-            parts.append((core.lower(), mark) if core.isascii() and core.isalpha() else None)
-        new = list({p[0] for p in parts if p} - words.keys())
-        data = batch([" ".join(new)])[0]
+        words = [c for c in chunks if c.isalpha()]
+        data = batch([" ".join(words)])[0]
         cuts = [0, *(4 * (np.flatnonzero(ends[np.frombuffer(data, "<u4")]) + 1)).tolist()]
-        words.update((w, data[a:b]) for w, a, b in zip(new, cuts, cuts[1:]))
-        odd = list({p[1] for p in parts if p} | {c for c, p in zip(chunks, parts) if not p})
-        other = dict(zip(odd, batch(odd)))
-        return [words[p[0]] + other[p[1]] if p else other[c] for c, p in zip(chunks, parts)]
+        found = {w: data[a:b] for w, a, b in zip(words, cuts, cuts[1:])}
+        odd = [c for c in chunks if c not in found]
+        found.update(zip(odd, batch(odd)))
+        return list(map(found.__getitem__, chunks))
 
     return ChunkEncoder(encode_new)
 
