@@ -36,7 +36,7 @@ class ChunkEncoder:
     def __call__(self, texts: list[str]) -> list[bytes]:
         chunks = [plain(t).replace("\n", " ").split(" ") for t in texts]
         distinct = set().union([""], *chunks)
-        new = list(distinct - self.known.keys())
+        new = [c for c in distinct if c not in self.known]
         self.known.update(zip(new, self.encode_new(new)))
         ids = [b"".join(map(self.known.__getitem__, c)) for c in chunks]
         if len(self.known) > REMEMBERED:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecheck.llm.rows import KEY, document_key, map_texts
+from forecheck.session import checkpoint_root
 
 WINDOW = 8
 MIN_SHARE = 0.5
@@ -33,31 +34,44 @@ class Templates:
     """Turns texts into windows of canonical words; remembers words between texts."""
 
     def __init__(self) -> None:
-        self.known: dict[str, tuple[int, int, bool]] = {}
+        self._forget()
 
-    def _token(self, chunk: str) -> tuple[int, int, bool]:
+    def _forget(self) -> None:
+        self.known: dict[str, int] = {}
+        self.table = np.zeros(1024, [("word", np.uint64), ("kind", np.int8), ("ends", bool)])
+
+    @staticmethod
+    def _token(chunk: str) -> tuple[int, int, bool]:
         """Hash of the lower-case word (0: nothing to compare), its kind, and whether it ends a sentence."""
-        core = _CORE.search(chunk)
-        if not core:
-            return 0, _WORD, False
-        word = core[0]
+        ends = chunk[-1] in ".!?:"
+        word = chunk if chunk.isalpha() else chunk[:-1]
+        if not word.isalpha() or not (ends or word is chunk):
+            core = _CORE.search(chunk)
+            if not core:
+                return 0, _WORD, False
+            word = core[0]
         low = word.lower()
-        kind = _NUM if _NUMBER.fullmatch(word) else _UNIT if low in UNITS else _CAPITAL if word[0].isupper() else _WORD
-        return xxhash.xxh64_intdigest(low) | 1, kind, chunk[-1] in ".!?:"
+        kind = _UNIT if low in UNITS else _CAPITAL if word[0].isupper() else _WORD
+        if not word.isalpha() and _NUMBER.fullmatch(word):
+            kind = _NUM
+        return xxhash.xxh64_intdigest(low) | 1, kind, ends
 
     def __call__(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Window hashes, the words' own hashes, and which words are placeholders.
 
         A capital makes a name only inside a sentence. A window with more placeholders than words is 0.
         """
+        if len(self.known) > REMEMBERED:
+            self._forget()
         chunks, known = text.split(), self.known
-        if len(known) > REMEMBERED:
-            known.clear()
-        for c in set(chunks) - known.keys():
-            known[c] = self._token(c)
-        found = [known[c] for c in chunks]
-        words = np.array([f[0] for f in found], np.uint64)
-        kinds, ends = np.array([f[1] for f in found], np.int8), np.array([f[2] for f in found], bool)
+        new = [c for c in set(chunks) if c not in known]
+        while len(known) + len(new) > len(self.table):
+            self.table = np.concatenate((self.table, np.zeros_like(self.table)))
+        if new:
+            self.table[len(known):len(known) + len(new)] = list(map(self._token, new))
+            known.update(zip(new, range(len(known), len(known) + len(new))))
+        found = self.table[np.fromiter(map(known.__getitem__, chunks), np.int64, len(chunks))]
+        words, kinds, ends = found["word"].copy(), found["kind"].copy(), found["ends"]
         real = words != 0
         first = np.concatenate(([True], ends[real][:-1])) if real.any() else np.zeros(0, bool)
         words, kinds = words[real], kinds[real]
@@ -114,7 +128,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_S
     where each filling of the item is exchanged for one and the same filling throughout. Items and texts
     under eight words have no window and are never reported; null texts are empty. Repeated items count once.
     """
-    items = _windows(benchmark.select("item_id", "text"), ["item_id"]).distinct()
+    checkpoint_root(docs.sparkSession)
+    items = _windows(benchmark.select("item_id", "text"), ["item_id"]).distinct().checkpoint()
     sizes = items.groupBy("item_id").agg(F.countDistinct("at").alias("n_item"))
     found = _windows(docs.select("doc_id", "text", *document_key()), [*KEY, "doc_id"], _window_map(items))
     pairs = found.join(items.select("item_id", "window", F.col("at").alias("item_at"), F.col("slots").alias("item_slots")),

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections import Counter
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import regex
@@ -27,11 +28,15 @@ REMEMBERED = 400_000
 _WORDS = regex.compile(r"\p{L}+")
 
 
+@lru_cache(1 << 16)
+def _bucket(gram: str) -> int:
+    return xxhash.xxh32_intdigest(gram) % BUCKETS
+
+
 def grams(word: str) -> list[int]:
     """Buckets of a word's character trigrams, its ends marked, and of the whole word."""
     marked = f"^{word}$"
-    parts = [marked[i:i + 3] for i in range(len(marked) - 2)] + [marked]
-    return [xxhash.xxh32_intdigest(p) % BUCKETS for p in parts]
+    return [*map(_bucket, [marked[i:i + 3] for i in range(len(marked) - 2)]), xxhash.xxh32_intdigest(marked) % BUCKETS]
 
 
 @dataclass
@@ -41,10 +46,12 @@ class LanguageModel:
     languages: list[str]
     weights: np.ndarray
 
-    def word(self, word: str) -> np.ndarray:
-        # A word's n-grams overlap, so their mean stands for about three independent ones.
-        found = self.weights[grams(word)]
-        return found.sum(0) * min(1.0, 3 / len(found))
+    def words(self, words: list[str]) -> np.ndarray:
+        """A row of log-likelihoods for each word. Its n-grams overlap, so they count as three independent ones."""
+        buckets = [grams(w) for w in words]
+        sizes = np.fromiter(map(len, buckets), np.int64, len(words))
+        sums = np.add.reduceat(self.weights[np.concatenate(buckets)], np.cumsum(sizes) - sizes)
+        return sums * np.minimum(1, 3 / sizes)[:, None]
 
 
 def train(docs: DataFrame, usable: Column, per_language: int = DOCS_PER_LANGUAGE) -> LanguageModel:
@@ -104,9 +111,12 @@ def proportions(scores: np.ndarray, counts: np.ndarray, penalty: float = 3.0) ->
     alone = counts @ scores
     chosen, best = [int(alone.argmax())], float(alone.max())
     shares, cost = np.ones(1), penalty * np.log(counts.sum() + 1)
-    order = mixture(scores, counts)[0].argsort()[::-1].tolist() if scores.shape[1] > 1 else []
-    for k in order:
+    # No language can add more than where its words are likelier than in the best one.
+    most = counts @ np.maximum(scores - scores[:, chosen], 0)
+    for k in most.argsort()[::-1].tolist():
         if k not in chosen:
+            if most[k] <= cost:
+                break
             found, value = mixture(scores[:, [*chosen, k]], counts)
             if value - best <= cost:
                 break
@@ -132,11 +142,11 @@ def identify(docs: DataFrame, model: LanguageModel, keep=("doc_id",)) -> DataFra
             words = Counter(_WORDS.findall(text.lower()))
             if not words or not model.languages:
                 return UNDETERMINED, 0.0, {}
-            for w in words.keys() - known.keys():
-                if len(known) == len(table):
+            if new := [w for w in words if w not in known]:
+                while len(known) + len(new) > len(table):
                     table = np.concatenate((table, np.empty_like(table)))
-                table[len(known)] = model.word(w)
-                known[w] = len(known)
+                table[len(known):len(known) + len(new)] = model.words(new)
+                known.update(zip(new, range(len(known), len(known) + len(new))))
             rows = table[list(map(known.__getitem__, words))].astype(np.float64)
             shares = proportions(rows, np.fromiter(words.values(), np.float64, len(words)))
             at = int(shares.argmax())

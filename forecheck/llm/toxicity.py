@@ -93,7 +93,7 @@ def _features(lexicon: Lexicon):
         words = set(_WORD.findall(low))
         if len(known) > REMEMBERED:
             known.clear()
-        for w in words - known.keys():
+        for w in [w for w in words if w not in known]:
             known[w] = lexicon.match(w)
         counts = [0, 0, 0]
         if any(known[w] >= 0 for w in words):
