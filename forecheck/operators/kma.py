@@ -53,23 +53,16 @@ def kma_wide(long: DataFrame, strict: bool = True) -> DataFrame:
     Casting comes before the maximum, so repeats resolve numerically; rainfall
     text compares as text. Unknown categories leave a row of nulls.
 
-    The numeric categories aggregate with a hash aggregate (partial, map-side,
-    so hot grids are combined before the shuffle). A text maximum would force a
-    sort-based aggregate over the whole table, so rainfall is reduced
-    separately: distinct (key, text) rows first, then the maximum over those few,
-    left-joined back on the key (both sides are hash-partitioned on it).
+    A text maximum would force a sort-based aggregate over the whole table. So rows are first
+    hash-aggregated per key and rainfall text, before the shuffle too, and the few rows that
+    leaves per key are then reduced to one.
     """
-    numeric = [F.max(typed_value(c, t, strict)).alias(name) for c, name, t in CATEGORIES if t != "string"]
-    wide = long.groupBy(*WIDE_KEYS).agg(*numeric)
-    texts = [(c, name) for c, name, t in CATEGORIES if t == "string"]
-    for c, name in texts:
-        side = (long.where(F.col("category") == c).select(*WIDE_KEYS, F.col("fcstValue").alias(name))
-                .distinct().groupBy(*WIDE_KEYS).agg(F.max(name).alias(name))
-                .select(*[F.col(k).alias(f"_{k}") for k in WIDE_KEYS], name))
-        # Grid keys may be null; null-safe equality keeps such groups' text.
-        on = [wide[k].eqNullSafe(side[f"_{k}"]) for k in WIDE_KEYS]
-        wide = wide.join(side, on, "left").drop(*[f"_{k}" for k in WIDE_KEYS])
-    return wide.select(*WIDE_KEYS, *[name for _, name, _ in CATEGORIES])
+    numeric = [(c, name, t) for c, name, t in CATEGORIES if t != "string"]
+    texts = [name for _, name, t in CATEGORIES if t == "string"]
+    parts = long.select("*", *[F.when(F.col("category") == c, F.col("fcstValue")).alias(name)
+                               for c, name, t in CATEGORIES if t == "string"])
+    parts = parts.groupBy(*WIDE_KEYS, *texts).agg(*[F.max(typed_value(c, t, strict)).alias(name) for c, name, t in numeric])
+    return parts.groupBy(*WIDE_KEYS).agg(*[F.max(name).alias(name) for _, name, _ in CATEGORIES])
 
 
 def conflicting_values(long: DataFrame) -> DataFrame:
@@ -188,7 +181,8 @@ def standardize(wide: DataFrame, targets: DataFrame, codes: DataFrame) -> DataFr
         "humidity_pct", "precipitation_code", "lightning_code"), {"ignoreNullFields": "false"})
     return w.select(
         F.lit("kma").alias("service"),
-        F.concat_ws(",", F.col("nx").cast("string"), F.col("ny").cast("string")).alias("location"),
+        F.concat(F.coalesce(F.col("nx").cast("string"), F.lit("")), F.lit(","),
+                 F.coalesce(F.col("ny").cast("string"), F.lit(""))).alias("location"),
         F.col("pos.lat").alias("lat"), F.col("pos.lon").alias("lon"),
         F.col("baseTimestamp").alias("issued_at"), F.col("fcstTimestamp").alias("target_start"),
         plus_hours("fcstTimestamp", 1).alias("target_finish"),

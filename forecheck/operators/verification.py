@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from forecheck.functions.time import day_start, hour_start, local_day_start, plus_hours
 from forecheck.operators.align import match_windows
 from forecheck.operators.standardize import KELVIN, with_lead_time
-from forecheck.operators.zones import ZoneIndex, observations_in_zones
+from forecheck.operators.zones import ZoneIndex, geography_zones, observations_in_zones
 
 WET_MM = 0.1
 
@@ -124,7 +124,10 @@ def bias_correction(pairs: DataFrame, split) -> DataFrame:
 
 def daily_extremes(owm: DataFrame, obs: DataFrame, index: ZoneIndex) -> DataFrame:
     """OpenWeather daily min/max temperature against station extremes in the zone and local day."""
-    docs = owm.distinct().select("lat", "lon", "timezone_offset", "current_dt", "daily")
+    # Documents outside every zone are dropped before whole nested documents are compared.
+    places = index.assign(owm.select("lat", "lon").distinct()).where(F.col("zone_id").isNotNull()).drop("zone_id")
+    docs = (owm.join(places, ["lat", "lon"], "left_semi").distinct()
+            .select("lat", "lon", "timezone_offset", "current_dt", "daily"))
     d = docs.select("lat", "lon", "timezone_offset", "current_dt", F.explode("daily").alias("d"))
     start = local_day_start(F.col("d.dt"), F.col("timezone_offset"))
     fc = d.select("lat", "lon", start.alias("target_start"), plus_hours(start, 24).alias("target_finish"),
@@ -178,12 +181,10 @@ def station_outliers(obs: DataFrame, index: ZoneIndex, low: float = -80.0, high:
     The median is exact (``percentile`` over the zone-hour's values); a group
     holds one zone's stations for one hour.
     """
-    from forecheck.operators.zones import station_zones
-    zones = station_zones(obs, index).select("station_id", "geography", "zone_id")
     rows = (obs.distinct().where(F.col("temp_c").isNotNull())
             .select(F.col("station.id").alias("station_id"), F.col("station.geography").alias("geography"),
                     "observed_at", "temp_c")
-            .join(zones, ["station_id", "geography"], "left"))
+            .join(geography_zones(obs, index), "geography", "left"))
     t = F.col("temp_c")
     implausible = (t < low) | (t > high)
     zoned = rows.where(F.col("zone_id").isNotNull()).withColumn("_hour", hour_start("observed_at"))

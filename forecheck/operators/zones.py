@@ -58,15 +58,21 @@ def location_zones(fc: DataFrame, index: ZoneIndex) -> DataFrame:
     return index.assign(fc.select("service", "location", "lat", "lon").distinct())
 
 
+def geography_zones(obs: DataFrame, index: ZoneIndex) -> DataFrame:
+    """Each distinct station geography that lies in a zone, with that zone. Station ids may be missing."""
+    points = (obs.select(F.col("station.geography").alias("geography")).distinct()
+              .withColumn("pt", geojson_point("geography"))
+              .select("geography", F.col("pt.lon").alias("lon"), F.col("pt.lat").alias("lat")))
+    return index.assign(points).where(F.col("zone_id").isNotNull()).select("geography", "zone_id")
+
+
 def observations_in_zones(obs: DataFrame, index: ZoneIndex) -> DataFrame:
     """Distinct observation rows of stations inside a zone, with ``zone_id`` and ``station_id``.
 
-    Rows are placed first (a join with the small station-to-zone table) and
+    Rows are placed first (a join with the small geography-to-zone table) and
     de-duplicated after, so rows of unzoned stations never enter the shuffle of
-    the row-level ``distinct``. The zone is a function of the station, so the
-    distinct rows are the same.
+    the row-level ``distinct``. The zone is a function of the geography, so the
+    distinct rows are the same, and stations without an id keep theirs.
     """
-    zones = station_zones(obs, index).where(F.col("zone_id").isNotNull()) \
-        .select("station_id", "geography", "zone_id")
     rows = obs.withColumn("station_id", F.col("station.id")).withColumn("geography", F.col("station.geography"))
-    return rows.join(zones, ["station_id", "geography"], "inner").drop("geography").distinct()
+    return rows.join(geography_zones(obs, index), "geography").drop("geography").distinct()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecheck.operators import align as A, quality as Q, verification as V
+from forecheck.operators import align as A, comparison, quality as Q, verification as V
 from forecheck.operators.zones import ZoneIndex, observations_in_zones
 from forecheck.session import run_folder, use_utc
 from forecheck.tables import read_table
@@ -16,11 +16,12 @@ TRAIN_UNTIL = "2026-01-07 00:00:00"
 class Inputs:
     """The tables a verification job reads, with the zone index built once."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, forecasts: str = "point_forecasts",
+                 observations: str = "station_obs"):
         use_utc(spark)
         self.spark = spark
-        self.fc = read_table(spark, folder, "point_forecasts")
-        self.obs = read_table(spark, folder, "station_obs")
+        self.fc = read_table(spark, folder, forecasts)
+        self.obs = read_table(spark, folder, observations)
         self.zones = read_table(spark, folder, "forecast_zones")
         self.services = read_table(spark, folder, "weather_services")
         self.owm = read_table(spark, folder, "owm_onecall")
@@ -165,3 +166,13 @@ def rain_occurrence_model(spark: SparkSession, folder: str) -> DataFrame:
     """Per-service logistic model of observed rain, trained on early days and scored on later ones."""
     from forecheck.operators.learning import rain_occurrence
     return rain_occurrence(Inputs(spark, folder).pairs(), TRAIN_UNTIL)
+
+
+def service_head_to_head(spark: SparkSession, folder: str) -> DataFrame:
+    """Every two services' temperature errors where both forecast the same zone, hour and lead."""
+    return comparison.head_to_head(Inputs(spark, folder, "city_forecasts", "city_obs").pairs())
+
+
+def service_blend_weights(spark: SparkSession, folder: str) -> DataFrame:
+    """Weights that blend the services' temperature forecasts in towns that several of them cover."""
+    return comparison.blend_weights(Inputs(spark, folder, "city_forecasts", "city_obs").pairs())

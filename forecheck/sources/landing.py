@@ -233,7 +233,9 @@ def scan_folder(spark: SparkSession, root: str, stream: bool = False, archive_di
         opts["maxFilesPerTrigger"] = str(max_files)
     df = reader.options(**opts).text(root, wholetext=True)
     base = root.rstrip("/").split(":", 1)[-1].lstrip("/") + "/"
-    rel = F.regexp_replace(F.col("_metadata.file_path"), "^.*?" + re.escape(base), "")
+    # Spark gives the path percent-encoded; a plus sign stands for itself there.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    rel = F.regexp_replace(path, "^.*?" + re.escape(base), "")
     return df.select(rel.alias("path"), F.col("value").alias("body"),
                      F.col("_metadata.file_modification_time").alias("modified_at"))
 

@@ -119,3 +119,20 @@ def test_failed_load_is_invisible_and_reloaded(spark, tmp_path):
     assert not again.wrote and read_loaded(spark, out, KMA_LONG).count() == 1
     assert sorted((r.path, r.outcome) for r in spark.read.parquet(f"{out}/ledger").collect()) == \
         [("b/kma/ultrashort/a.json", "done"), ("b/kma/ultrashort/x.json", "invalid")]
+
+
+def test_wide_matches_plain_python(spark, data_root):
+    """Every key's maxima, numbers compared as numbers and rainfall as text."""
+    from forecheck.operators.kma import CATEGORIES, WIDE_KEYS
+    long = spark.read.parquet(str(data_root / "sf0.001" / "kma_fc_long.parquet"))
+    kinds = {c: (name, {"bigint": int, "double": float, "string": str}[t]) for c, name, t in CATEGORIES}
+    want = {}
+    for r in long.collect():
+        row = want.setdefault(tuple(r[k] for k in WIDE_KEYS), {})
+        if r.category in kinds and r.fcstValue is not None:
+            name, kind = kinds[r.category]
+            row[name] = max(row.get(name, kind(r.fcstValue)), kind(r.fcstValue))
+    got = {tuple(r[k] for k in WIDE_KEYS): {n: r[n] for _, n, _ in CATEGORIES if r[n] is not None}
+           for r in kma_wide(long).collect()}
+    assert got == want
+    assert kma_wide(long)._jdf.queryExecution().optimizedPlan().toString().count("Relation") == 1

@@ -87,3 +87,15 @@ def test_observation_window_match_counts(spark, data_root):
     assert len(got) == len(m)
     assert sorted(zip(got.zone_id, got.station_id, got.temp_c.fillna(-1e9))) == \
         sorted(zip(m.zone_id.astype(int), m.station_id, m.temp_c.fillna(-1e9)))
+
+
+def test_stations_without_id_keep_their_observations(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from forecheck.operators.align import zone_observation_means
+    from forecheck.operators.zones import ZoneIndex
+    obs = spark.read.parquet(str(data_root / "sf0.01" / "station_obs.parquet"))
+    index = ZoneIndex(spark.read.parquet(str(data_root / "sf0.01" / "forecast_zones.parquet")))
+    bare = obs.withColumn("station", F.col("station").withField("id", F.lit(None).cast("bigint")))
+    with_id, without = (zone_observation_means(o, index).count() for o in (obs, bare))
+    assert without == with_id > 0
