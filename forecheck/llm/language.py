@@ -55,16 +55,18 @@ class LanguageModel:
 
 
 def train(docs: DataFrame, usable: Column, per_language: int = DOCS_PER_LANGUAGE) -> LanguageModel:
-    """Count n-grams over at most about ``per_language`` documents of each language among the ``usable`` ones.
+    """Count n-grams over about ``per_language`` documents of each language among the ``usable`` ones.
 
-    A language's documents are those with the lowest hashes of their id and text. Rows without a language
-    or a text are passed over. Only one number per language and bucket reaches the driver.
+    A language's documents are those with the lowest hashes of their id, up to the hash range in which their
+    number is reached. Rows without a language or a text are passed over. Only one number per language and
+    bucket reaches the driver.
     """
-    order = F.xxhash64("doc_id")
+    order = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 12))
     labelled = docs.where(usable & F.col("lang").isNotNull())
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("order"))
-    cuts = (labelled.select("lang", order.alias("order")).withColumn("rank", rank).where(F.col("rank") <= per_language)
-            .groupBy("lang").agg(F.max("order").alias("cut")))
+    counts = labelled.groupBy("lang", order.alias("range")).agg(F.count(F.lit(1)).alias("n"))
+    before = F.sum("n").over(Window.partitionBy("lang").orderBy("range")) - F.col("n")  # 4096 rows at most
+    cuts = (counts.withColumn("before", before).where(F.col("before") < per_language)
+            .groupBy("lang").agg(F.max("range").alias("cut")))
     sample = labelled.join(F.broadcast(cuts), "lang").where(order <= F.col("cut"))  # one row per language
 
     def start():

@@ -11,10 +11,12 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import regex
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecheck.llm.rows import map_texts
+from forecheck.session import checkpoint_root
 
 # Labelled documents that the lexicon and the weights are learned from, at most.
 TRAINING_DOCS = 20_000
@@ -112,8 +114,27 @@ def _sample(docs: DataFrame, labels: DataFrame, usable: Column, limit: int) -> D
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # at most ``limit`` pairs of numbers
 
 
+def _without_copies(sample: DataFrame) -> DataFrame:
+    """One document of those that share their label and their least hash of three words: copies mostly do.
+
+    Else a toxic text with many copies would make all its words seem toxic.
+    """
+    def least(text: str) -> int:
+        words = text.split()
+        return min((xxhash.xxh64_intdigest(" ".join(words[i:i + 3])) >> 1 for i in range(max(1, len(words) - 2))))
+
+    def start():
+        return lambda texts: [[least(t) for t in texts]]
+    return map_texts(sample, start, "least bigint", ["text", "toxic"]).dropDuplicates(["least", "toxic"])
+
+
 def learn_terms(sample: DataFrame) -> list[str]:
-    """Words and stems that mark toxic documents beyond chance, each as short as the evidence allows."""
+    """Words and stems that mark toxic documents beyond chance, each as short as the evidence allows.
+
+    A term has to occur in three toxic documents and a fiftieth of them all, copies aside.
+    """
+    checkpoint_root(sample.sparkSession)
+    sample = _without_copies(sample).checkpoint()
     def start():
         def scan(texts, labels):
             toxic, clean = Counter(), Counter()
@@ -132,7 +153,7 @@ def learn_terms(sample: DataFrame) -> list[str]:
     # How surprising so many toxic documents are if the term meant nothing, against the number of terms tried.
     surprise = (F.col("toxic") * F.log(share / rate)
                 + F.when(F.col("clean") > 0, F.col("clean") * F.log((1 - share) / (1 - rate))).otherwise(0.0))
-    terms = counted.where((F.col("toxic") >= 3) & (share >= 0.9) & (surprise >= 12)).collect()
+    terms = counted.where((F.col("toxic") >= max(3, totals[1] / 50)) & (share >= 0.9) & (surprise >= 12)).collect()
     toxic = {r["term"]: r["toxic"] for r in terms}
     chosen: list[str] = []
     for term in sorted(toxic, key=lambda t: (len(t), t)):
@@ -141,7 +162,8 @@ def learn_terms(sample: DataFrame) -> list[str]:
                              and (len(t.rstrip("*")), "*" not in t) > (len(term.rstrip("*")), "*" not in term)
                              and toxic[t] >= 0.95 * toxic[term]]:
                 term = min(longer, key=lambda t: (len(t.rstrip("*")), "*" in t, t))
-            chosen.append(term)
+            if term not in chosen:
+                chosen.append(term)
     return chosen
 
 
