@@ -157,7 +157,7 @@ def test_secrets_have_exact_spans_and_novel_ones_are_added():
 
 
 def test_personal_data_spans(spark):
-    text = "é a@b.co_x@y.zz 999.1.2.3.4 1.2.3.4 4111 1111 1111 1111 +1 (229) 555-4838"
+    text = "é a@b.co_x@y.zz 999.1.2.3.4 1.2.3.4, 4111 1111 1111 1111 +1 (229) 555-4838"
     table = docs(spark, [*ODD, (10, text)])
     got = {r.doc_id: r for r in pii.personal_data(table, pii.SpanModel()).collect()}
     assert [(s.kind, text[s.start:s.stop]) for s in got[10].base] == [
