@@ -163,10 +163,11 @@ def identify(docs: DataFrame, model: LanguageModel, keep=("doc_id",)) -> DataFra
     return map_texts(docs, start, "lang_pred string, score double, languages map<string,double>", keep)
 
 
-def with_known_language(docs: DataFrame, model: LanguageModel, min_share: float = 0.5) -> DataFrame:
-    """The documents that are mostly in one of the model's languages; their columns are unchanged.
+def with_known_language(docs: DataFrame, model: LanguageModel, min_share: float = 0.0) -> DataFrame:
+    """The documents that are in the model's languages; their columns are unchanged.
 
-    Texts without letters go, and so do those of which no language has ``min_share``.
+    Texts without letters go, and so do those of which no language has ``min_share``. By default texts that
+    mix languages stay, whatever the mixture.
     """
     rows = docs.select(F.struct("*").alias("doc"), "text")
     return identify(rows, model, ["doc"]).where(
