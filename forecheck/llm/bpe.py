@@ -10,7 +10,11 @@ import json
 import unicodedata
 from array import array
 from collections.abc import Sequence
+from functools import lru_cache
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -85,7 +89,8 @@ class Bpe:
         self.inner = [vocab[letters[b]] for b in range(256)]
         self.last = [vocab[letters[b] + suffix] for b in range(256)]
         self.special = {t["content"]: t["id"] for t in data["added_tokens"]}
-        self.tokens = {i: t for t, i in [*vocab.items(), *self.special.items()]}
+        names = {i: t for t, i in [*vocab.items(), *self.special.items()]}
+        self.tokens = pa.array([names.get(i, "") for i in range(max(names) + 1)], pa.string())
         self.split_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self.split_ascii = regex.compile(data["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.encode = ChunkEncoder(lambda chunks: [self._chunk(c) for c in chunks])
@@ -112,9 +117,16 @@ class Bpe:
                         for p, _ in self.library.pre_tokenizer.pre_tokenize_str(clean)]
         return b"".join(out)
 
-    def decode(self, ids: bytes) -> str:
-        """The tokens of the ids with blanks between them, special tokens included."""
-        return " ".join(map(self.tokens.__getitem__, memoryview(ids).cast("I")))
+    def decode(self, ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
+        """The texts whose ids lie between the bounds: tokens with blanks between them, special ones included."""
+        tokens = self.tokens.take(pa.array(ids))
+        return pc.binary_join(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), tokens), " ")
+
+
+@lru_cache(1)
+def _model(spec: str) -> Bpe:
+    """A worker keeps its model, and the chunks it has met, from one task to the next."""
+    return Bpe(spec)
 
 
 def encode_and_decode(docs: DataFrame, tokenizer_file: str, keep=("doc_id",)) -> DataFrame:
@@ -126,13 +138,14 @@ def encode_and_decode(docs: DataFrame, tokenizer_file: str, keep=("doc_id",)) ->
         spec = f.read()
 
     def start():
-        bpe = Bpe(spec)
+        bpe = _model(spec)
 
         def scan(texts):
-            ids = bpe.encode(texts)
-            return ids, [bpe.decode(x) for x in ids]
+            ids, bounds = bpe.encode(texts)
+            offsets = pa.py_buffer((4 * bounds).astype(np.int32))
+            return pa.Array.from_buffers(pa.binary(), len(texts), [None, offsets, pa.py_buffer(ids)]), bpe.decode(ids, bounds)
         return scan
-    return map_texts(docs, start, "ids binary, decoded string", keep)
+    return map_texts(docs, start, "ids binary, decoded string", keep, arrow=True)
 
 
 def round_trip_digests(docs: DataFrame, tokenizer_file: str, also: Sequence[str] = ()) -> DataFrame:

@@ -2,43 +2,62 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterable
 
-# Chunks whose ids a task remembers; beyond it keeps those of the last texts, which holds the common ones.
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+# Chunks whose ids a worker remembers; beyond it keeps those of the last texts, which holds the common ones.
 REMEMBERED = 400_000
-_FINAL_MARK = re.compile(r"[.,;:!?](?<=[a-z].)(?=[ \n]|$)")
+_MARKS = frozenset(".,;:!?")
+_LETTERS = frozenset("abcdefghijklmnopqrstuvwxyz")
 
 
-def plain(text: str) -> str:
-    """A text with the same tokens and fewer distinct chunks: in lower case, final marks set apart.
+def without_mark(chunk: str) -> str:
+    """A chunk without the mark after its last letter; the tokenizers always split a word from its mark.
 
-    The tokenizers lower-case letter by letter, which differs from Python's way for a capital sigma alone.
-    They always split a word from its mark. Texts that may hold special tokens, which are told from
-    ordinary text by their case, stay as they are.
+    Chunks that may hold a special token stay whole.
     """
-    if "<|" in text or "\u03a3" in text:
-        return text
-    return _FINAL_MARK.sub(r" \g<0>", text.lower())
+    if chunk[-1:] in _MARKS and chunk[-2:-1] in _LETTERS and "<|" not in chunk:
+        return chunk[:-1]
+    return chunk
 
 
 class ChunkEncoder:
     """Encodes texts by way of ``encode_new``, which gives the ids of chunks not seen lately.
 
     The word tokenizers used here drop white space and never join pieces across it, so a text's ids
-    are those of its chunks in order. Ids are little-endian unsigned 32-bit integers.
+    are those of its chunks in order. They also lower-case, so A-Z are lower-cased first, unless there may
+    be special tokens, which their case tells from ordinary text. ``encode_new`` returns little-endian
+    unsigned 32-bit integers.
     """
 
     def __init__(self, encode_new: Callable[[list[str]], Iterable[bytes]]):
         self.encode_new = encode_new
         self.known: dict[str, bytes] = {"": b""}
 
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        chunks = [plain(t).replace("\n", " ").split(" ") for t in texts]
-        distinct = set().union([""], *chunks)
-        new = [c for c in distinct if c not in self.known]
-        self.known.update(zip(new, self.encode_new(new)))
-        ids = [b"".join(map(self.known.__getitem__, c)) for c in chunks]
+    def _learn(self, chunks: list[str]) -> None:
+        new = {c: without_mark(c) for c in chunks if c not in self.known}
+        words = {w for c, w in new.items()} | {c[-1] for c, w in new.items() if w != c}
+        unseen = [w for w in words if w not in self.known]
+        self.known.update(zip(unseen, self.encode_new(unseen)))
+        self.known.update([(c, self.known[w] + self.known[c[-1]]) for c, w in new.items() if w != c])
+
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in one array, and where each text's ids begin in it (and the last one's end)."""
+        if not pc.any(pc.match_substring(texts, "<|")).as_py():
+            texts = pc.ascii_lower(texts)
+        lists = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+        coded = lists.flatten().dictionary_encode()
+        chunks, at = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy()
+        self._learn(chunks)
+        found = list(map(self.known.__getitem__, chunks))
         if len(self.known) > REMEMBERED:
-            self.known = {c: self.known[c] for c in distinct}
-        return ids
+            self.known = {"": b"", **dict(zip(chunks, found))}
+        pool = np.frombuffer(b"".join(found), "<u4")
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        first, counts = np.cumsum(sizes) - sizes, sizes[at]
+        ends = np.concatenate(([0], np.cumsum(counts)))
+        ids = pool[np.repeat(first[at] - ends[:-1], counts) + np.arange(ends[-1])]
+        return ids, ends[np.concatenate(([0], np.cumsum(lists.value_lengths().to_numpy())))]

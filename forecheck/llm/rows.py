@@ -31,12 +31,12 @@ def map_batches(rows: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Itera
 
 
 def map_texts(docs: DataFrame, start: Callable[[], Callable[..., Sequence]], added: str,
-              keep: Sequence[str] = ("doc_id",), also: Sequence[str] = ()) -> DataFrame:
+              keep: Sequence[str] = ("doc_id",), also: Sequence[str] = (), arrow: bool = False) -> DataFrame:
     """The ``keep`` columns of ``docs`` plus the ``added`` columns computed from each whole text.
 
     ``start`` runs once per task. It returns a function from a list of texts (null as "") and one list
-    for each column of ``also`` to one sequence per added column (a DDL string). Nothing is shuffled,
-    and other columns are not read.
+    for each column of ``also`` to one sequence per added column (a DDL string); with ``arrow`` it gets
+    Arrow arrays instead of lists. Nothing is shuffled, and other columns are not read.
     """
     rows = docs.select(*keep, F.coalesce(F.col("text"), F.lit("")).alias("__text"), *also)
     new = StructType.fromDDL(added)
@@ -49,9 +49,11 @@ def map_texts(docs: DataFrame, start: Callable[[], Callable[..., Sequence]], add
         for batch in batches:
             for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 part = batch.slice(at, TEXTS_AT_ONCE)
-                made = scan(*[part.column(i).to_pylist() for i in range(n_kept, part.num_columns)])
+                given = part.columns[n_kept:]
+                made = scan(*(given if arrow else [c.to_pylist() for c in given]))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(i) for i in range(n_kept)] + [pa.array(c, type=t) for c, t in zip(made, types)],
+                    [part.column(i) for i in range(n_kept)] +
+                    [c if isinstance(c, pa.Array) else pa.array(c, type=t) for c, t in zip(made, types)],
                     names=names)
 
     return map_batches(rows, run, schema)

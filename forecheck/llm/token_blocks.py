@@ -8,6 +8,7 @@ so it works on any storage and a task that runs again leaves nothing twice.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +28,11 @@ _ARROW = [pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa
 _NAMES = ["part", "start", "doc_ids", "lengths", "words"]
 
 
+@lru_cache(1)
 def library_encoder(spec: str) -> ChunkEncoder:
     """Encodes with the ``tokenizers`` library, each distinct chunk of white-space-free text once.
 
+    A worker keeps its encoder, and the chunks it has met, from one task to the next.
     Chunks of letters alone are one piece each, whose last token is the only one with a word end, so they go to the
     library as one text and are told apart afterwards.
     """
@@ -64,24 +67,27 @@ def write_blocks(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
         spec = f.read()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = library_encoder(spec), np.array([end_id], "<u4").tobytes()
-        part, start, held = TaskContext.get().partitionId(), 0, []
-        size = 0
+        encode, part, start = library_encoder(spec), TaskContext.get().partitionId(), 0
+        docs, lengths, held, size = [], [], [], 0
 
         def block() -> pa.RecordBatch:
-            lengths = [len(x) // 4 for _, x in held]
-            row = [part, start, [d for d, _ in held], lengths, pack(np.frombuffer(b"".join(x for _, x in held), "<u4"))]
+            row = [part, start, docs, lengths, pack(np.concatenate(held))]
             return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, _ARROW)], names=_NAMES)
 
         for batch in batches:
             for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                ids, texts = (c.to_pylist() for c in batch.slice(at, TEXTS_AT_ONCE).columns[:2])
-                for doc_id, data in zip(ids, encode(texts)):
-                    held.append((doc_id, data + end))
-                    size += len(data) // 4 + 1
+                some = batch.slice(at, TEXTS_AT_ONCE)
+                ids, bounds = encode(some.column(1))
+                ids = np.insert(ids, bounds[1:], end_id)
+                bounds = bounds + np.arange(len(bounds))
+                for doc_id, a, b in zip(some.column(0).to_pylist(), bounds.tolist(), bounds[1:].tolist()):
+                    docs.append(doc_id)
+                    lengths.append(b - a)
+                    held.append(ids[a:b])
+                    size += b - a
                     if size >= BLOCK_IDS:
                         yield block()
-                        start, size, held = start + size, 0, []
+                        start, docs, lengths, held, size = start + size, [], [], [], 0
         if held:
             yield block()
 
