@@ -103,10 +103,11 @@ class Bpe:
 
     def _chunk(self, chunk: str) -> bytes:
         # Letters alone are one piece; printable ASCII has nothing to normalise but its case.
-        if chunk.isalpha() and unicodedata.is_normalized("NFC", chunk) and "\u03a3" not in chunk:
-            return self._piece(chunk.lower().encode())
+        low = chunk.lower()
+        if low.isalpha() and unicodedata.is_normalized("NFC", chunk) and "\u03a3" not in chunk:
+            return self._piece(low.encode())
         if chunk.isascii() and chunk.isprintable() and "<" not in chunk:
-            return b"".join([self._piece(p.encode()) for p in self.split_ascii.findall(chunk.lower())])
+            return b"".join([self._piece(p.encode()) for p in self.split_ascii.findall(low)])
         out = []
         for part in self.split_special.split(chunk) if self.split_special else [chunk]:
             if part in self.special:
@@ -143,7 +144,8 @@ def encode_and_decode(docs: DataFrame, tokenizer_file: str, keep=("doc_id",)) ->
         def scan(texts):
             ids, bounds = bpe.encode(texts)
             offsets = pa.py_buffer((4 * bounds).astype(np.int32))
-            return pa.Array.from_buffers(pa.binary(), len(texts), [None, offsets, pa.py_buffer(ids)]), bpe.decode(ids, bounds)
+            coded = pa.Array.from_buffers(pa.binary(), len(texts), [None, offsets, pa.py_buffer(ids)])
+            return coded, bpe.decode(ids, bounds)
         return scan
     return map_texts(docs, start, "ids binary, decoded string", keep, arrow=True)
 

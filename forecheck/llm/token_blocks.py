@@ -45,7 +45,7 @@ def library_encoder(spec: str) -> ChunkEncoder:
         return [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode_new(chunks: list[str]) -> list[bytes]:
-        words = [c for c in chunks if c.isalpha()]
+        words = [c for c in chunks if c.lower().isalpha()]  # a few letters become two signs in lower case
         data = batch([" ".join(words)])[0]
         cuts = [0, *(4 * (np.flatnonzero(ends[np.frombuffer(data, "<u4")]) + 1)).tolist()]
         found = {w: data[a:b] for w, a, b in zip(words, cuts, cuts[1:])}
