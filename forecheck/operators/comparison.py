@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 CASE = ["zone_id", "target_start", "forecast_before_hr"]
@@ -58,3 +58,26 @@ def blend_weights(pairs: DataFrame) -> DataFrame:
         rows += [(lead, s, float(w), own[0]["n"]) for s, w in zip(names, weights)]
     return pairs.sparkSession.createDataFrame(
         rows, "forecast_before_hr bigint, service string, weight double, n_cases bigint")
+
+
+def status_board(pairs: DataFrame, forecasts: DataFrame, services: DataFrame) -> DataFrame:
+    """Each service's latest issue, and its temperature error in the last seven days and in the seven before.
+
+    The last day is that of the latest pair of any service. Services without forecasts are listed too.
+    """
+    rows = pairs.where(F.col("f_temp_c").isNotNull() & F.col("o_temp_c").isNotNull())
+    daily = rows.groupBy("service", F.to_date("target_start").alias("day")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.abs(F.col("f_temp_c") - F.col("o_temp_c"))).alias("error"))
+    # One row per service and day, so a single task finds the last day.
+    week = F.floor(F.date_diff(F.max("day").over(Window.partitionBy()), "day") / 7)
+    weeks = daily.withColumn("week", week)
+
+    def of(k: int, column: str):
+        return F.sum(F.when(F.col("week") == k, F.col(column)))
+    errors = weeks.groupBy("service").agg(
+        of(0, "n").alias("n_pairs"), (of(0, "error") / of(0, "n")).alias("temp_mae"),
+        of(1, "n").alias("prev_n_pairs"), (of(1, "error") / of(1, "n")).alias("prev_temp_mae"))
+    issued = forecasts.groupBy("service").agg(F.max("issued_at").alias("last_issued_at"))
+    board = services.withColumn("service", F.col("name")).join(issued, "service", "left").join(errors, "service", "left")
+    return board.select("service_id", "name", "is_closed", "last_issued_at", F.coalesce("n_pairs", F.lit(0)).alias("n_pairs"),
+                        "temp_mae", F.coalesce("prev_n_pairs", F.lit(0)).alias("prev_n_pairs"), "prev_temp_mae")

@@ -25,6 +25,8 @@ CATEGORIES = [
 KNOWN_CATEGORIES = [c for c, _, _ in CATEGORIES]
 # A full issue: six target hours times ten categories.
 FULL_ISSUE_ITEMS = 60
+# Measures that KMA both forecasts and observes as numbers.
+GRID_MEASURES = ["T1H", "REH", "UUU", "VVV", "WSD"]
 # Value KMA uses for a missing measurement.
 MISSING = -999
 
@@ -108,6 +110,26 @@ def wind_consistency(wide: DataFrame) -> DataFrame:
                     .alias("angle_diff")))
 
 
+def grid_errors(forecast_items: DataFrame, observation_items: DataFrame) -> DataFrame:
+    """Error and bias of forecast items against observations of the same grid, category and time, per lead hour.
+
+    Text that is no number and missing values are dropped; of several values for one item the greatest counts.
+    """
+    def numbers(items: DataFrame, value: str, keys: list[str]) -> DataFrame:
+        number = F.when(F.col(value).rlike(r"^\s*[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?\s*$"), F.col(value).try_cast("double"))
+        rows = items.where(F.col("category").isin(*GRID_MEASURES)).withColumn("number", number)
+        return rows.where(F.col("number") != MISSING).groupBy("category", "nx", "ny", *keys).agg(F.max("number").alias(value))
+
+    observed = numbers(observation_items, "obsrValue", ["observed_at"]).withColumnRenamed("observed_at", "fcstTimestamp")
+    pairs = numbers(forecast_items, "fcstValue", ["baseTimestamp", "fcstTimestamp"]).join(
+        observed, ["category", "nx", "ny", "fcstTimestamp"])
+    error = F.col("fcstValue") - F.col("obsrValue")
+    return (pairs.withColumn("forecast_before_hr", lead_hours("fcstTimestamp", "baseTimestamp"))
+            .where(F.col("forecast_before_hr") >= 0).groupBy("category", "forecast_before_hr")
+            .agg(F.count(F.lit(1)).alias("n_pairs"), F.avg(F.abs(error)).alias("mae"),
+                 (F.round(F.avg(error), 6) + 0.0).alias("bias")))
+
+
 def _issue_order() -> Window:
     return Window.partitionBy("nx", "ny", "fcstTimestamp").orderBy("baseTimestamp")
 

@@ -35,10 +35,11 @@ def score(pairs: DataFrame, by: list[str], metrics: dict[str, Metric] | None = N
     return pairs.groupBy(*by).agg(*aggs)
 
 
-def service_scores(pairs: DataFrame, metrics: dict[str, Metric] | None = None) -> DataFrame:
-    """Flat accuracy per service over all pairs."""
-    s = score(pairs, ["service"], metrics)
-    return s.select("service", "n_pairs", *[F.col(m).alias(name) for name, m in SERVICE_SCORE_COLUMNS.items()])
+def service_scores(pairs: DataFrame, metrics: dict[str, Metric] | None = None, by: list[str] | None = None) -> DataFrame:
+    """Flat accuracy per service, or per group of ``by``, over all pairs."""
+    by = by or ["service"]
+    s = score(pairs, by, metrics)
+    return s.select(*by, "n_pairs", *[F.col(m).alias(name) for name, m in SERVICE_SCORE_COLUMNS.items()])
 
 
 def _performance_entry(scores: DataFrame, services: DataFrame) -> DataFrame:

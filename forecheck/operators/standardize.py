@@ -11,7 +11,7 @@ from forecheck.functions.geo import ring_centre
 from forecheck.functions.text import compass_degrees, kma_rainfall_mm, strip, wind_speed_ms
 from forecheck.functions.time import (day_start, epoch_seconds, lead_hours, local_day_start,
                                       month_start, plus_hours, week_start)
-from forecheck.schemas import MEASURES
+from forecheck.schemas import MEASURES, SERVICE
 
 KELVIN = 273.15
 STD_FORECAST_COLUMNS = ["service", "lat", "lon", "issued_at", "target_start", "target_finish",
@@ -122,14 +122,15 @@ def service_record(services: DataFrame, name: str) -> Column:
     return services.where(F.col("name") == name).agg(F.min_by(record, "service_id")).scalar()
 
 
-def owm_observations(raw: DataFrame, services: DataFrame, service_name: str = "owm") -> DataFrame:
-    """OpenWeather current conditions as standard observations with the service attached."""
+def owm_observations(raw: DataFrame, services: DataFrame | None = None, service_name: str = "owm") -> DataFrame:
+    """OpenWeather current conditions as standard observations, with the service attached if there is a table of them."""
+    no_service = _null(SERVICE)
     main, desc = _weather("current_weather")
     precip = _amount(F.col("current_rain.last_hr"), F.col("current_snow.last_hr"))
     point = F.to_json(F.struct(F.lit("Point").alias("type"), F.array("lon", "lat").alias("coordinates")))
     obs = raw.select(
         F.struct(_null("bigint").alias("id"), point.alias("geography")).alias("station"),
-        service_record(services, service_name).alias("obs_service"),
+        (no_service if services is None else service_record(services, service_name)).alias("obs_service"),
         epoch_seconds("current_dt").alias("observed_at"), precip.alias("precipitation_mm"),
         main.alias("main_desc"), desc.alias("sub_desc"),
         (F.col("current_temp") - KELVIN).alias("temp_c"),

@@ -152,9 +152,6 @@ def station_outlier_flags(spark: SparkSession, folder: str) -> DataFrame:
     return V.station_outliers(i.obs, i.index)
 
 
-
-
-
 def station_error_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Stations clustered by their hour-of-day deviation from zone hourly means."""
     from forecheck.operators.learning import station_clusters
@@ -176,3 +173,9 @@ def service_head_to_head(spark: SparkSession, folder: str) -> DataFrame:
 def service_blend_weights(spark: SparkSession, folder: str) -> DataFrame:
     """Weights that blend the services' temperature forecasts in towns that several of them cover."""
     return comparison.blend_weights(Inputs(spark, folder, "city_forecasts", "city_obs").pairs())
+
+
+def service_status_board(spark: SparkSession, folder: str) -> DataFrame:
+    """How each service is doing: its latest issue, and its temperature error this week and the week before."""
+    i = Inputs(spark, folder, "city_forecasts", "city_obs")
+    return comparison.status_board(i.pairs(), i.fc, i.services)

@@ -12,6 +12,10 @@ def ddl(text: str) -> StructType:
 LANDED = "path string, body string, modified_at timestamp"
 QUARANTINE = "path string, feed string, reason string, body string, recorded_at timestamp"
 LEDGER = "path string, outcome string, recorded_at timestamp"
+# What the loads record of their own: also the load, the feed and how many raw rows a file gave.
+LOAD_LEDGER = LEDGER + ", load_id string, feed string, n_rows bigint"
+MET_STEPS = ("lat double, lon double, issued_at timestamp, target_start timestamp, temp_c double, wind_speed_ms double, "
+             "wind_dir_deg double, precipitation_mm double, symbol_code string")
 
 KMA_LONG = ("category string, fcstValue string, nx bigint, ny bigint, "
             "baseTimestamp timestamp, fcstTimestamp timestamp")
