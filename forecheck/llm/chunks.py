@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Chunks whose ids a worker remembers; beyond it keeps those of the last texts, which holds the common ones.
-REMEMBERED = 400_000
+REMEMBERED = 800_000
 _MARKS = frozenset(".,;:!?")
 _LETTERS = frozenset("abcdefghijklmnopqrstuvwxyz")
 
