@@ -31,33 +31,32 @@ def head_to_head(pairs: DataFrame) -> DataFrame:
 
 
 def blend_weights(pairs: DataFrame) -> DataFrame:
-    """Per lead, the weight of each service in the blend of temperatures with the least squared error.
+    """Per lead and set of services, each one's weight in the blend of temperatures with the least squared error.
 
-    Only cases count that all of the lead's services forecast, two at least; a lead without any has no
-    rows. Products are summed on the cluster, so the driver sees one number per lead and two services.
+    A case counts for the set of all services that forecast it, two at least: services cover different
+    regions, so few cases have them all. Products are summed on the cluster, so the driver sees one number
+    per lead, set and two services.
     """
-    cases = _cases(pairs)
-    full = (cases.select("forecast_before_hr", F.explode("forecasts.service").alias("service")).distinct()
-            .groupBy("forecast_before_hr").agg(F.count(F.lit(1)).alias("n_services")))
-    cases = cases.join(full, "forecast_before_hr").where(
-        (F.size("forecasts") == F.col("n_services")) & (F.col("n_services") > 1))
-    both = cases.select("forecast_before_hr", "observed", "forecasts", F.explode("forecasts").alias("a")) \
+    group = ["forecast_before_hr", "services"]
+    cases = _cases(pairs).withColumn("services", F.col("forecasts.service")).where(F.size("services") > 1)
+    both = cases.select(*group, "observed", "forecasts", F.explode("forecasts").alias("a")) \
         .select("*", F.explode("forecasts").alias("b"))
-    sums = both.groupBy("forecast_before_hr", F.col("a.service").alias("a"), F.col("b.service").alias("b")).agg(
+    sums = both.groupBy(*group, F.col("a.service").alias("a"), F.col("b.service").alias("b")).agg(
         F.sum(F.col("a.forecast") * F.col("b.forecast")).alias("ab"),
         F.sum(F.col("a.forecast") * F.col("observed")).alias("ao"), F.count(F.lit(1)).alias("n")).collect()
+    groups: dict[tuple, list] = {}
+    for r in sums:
+        groups.setdefault((r["forecast_before_hr"], tuple(r["services"])), []).append(r)
     rows = []
-    for lead in sorted({r["forecast_before_hr"] for r in sums}):
-        own = [r for r in sums if r["forecast_before_hr"] == lead]
-        names = sorted({r["a"] for r in own})
+    for (lead, names), own in sorted(groups.items()):
         products, target = np.zeros((len(names),) * 2), np.zeros(len(names))
         for r in own:
             products[names.index(r["a"]), names.index(r["b"])] = r["ab"]
             target[names.index(r["a"])] = r["ao"]
         weights = np.linalg.lstsq(products, target, rcond=None)[0]
-        rows += [(lead, s, float(w), own[0]["n"]) for s, w in zip(names, weights)]
+        rows += [(lead, list(names), s, float(w), own[0]["n"]) for s, w in zip(names, weights)]
     return pairs.sparkSession.createDataFrame(
-        rows, "forecast_before_hr bigint, service string, weight double, n_cases bigint")
+        rows, "forecast_before_hr bigint, services array<string>, service string, weight double, n_cases bigint")
 
 
 def status_board(pairs: DataFrame, forecasts: DataFrame, services: DataFrame) -> DataFrame:

@@ -28,5 +28,13 @@ def test_blend_recovers_known_weights(spark):
     assert got == pytest.approx({"a": 0.3, "b": 0.7})
 
 
+def test_each_set_of_services_has_its_blend(spark):
+    first, second = [1.0, 4.0, -2.0, 7.0], [2.0, -1.0, 5.0, 0.5]
+    rows = [(s, h + at, f, w * a + (1 - w) * b) for at, other, w in ((0, "b", 0.3), (10, "c", 0.6))
+            for h, (a, b) in enumerate(zip(first, second)) for s, f in (("a", a), (other, b))]
+    got = {(*r.services, r.service): (round(r.weight, 6), r.n_cases) for r in blend_weights(_pairs(spark, rows)).collect()}
+    assert got == {("a", "b", "a"): (0.3, 4), ("a", "b", "b"): (0.7, 4), ("a", "c", "a"): (0.6, 4), ("a", "c", "c"): (0.4, 4)}
+
+
 def test_no_blend_without_shared_hours(spark):
     assert blend_weights(_pairs(spark, [("a", 0, 1.0, 1.0), ("b", 1, 1.0, 1.0)])).count() == 0
