@@ -38,27 +38,33 @@ class Lexicon:
         self.terms = {t for t in terms if not t.endswith("*")}
         self.stem_sizes = sorted({len(s) for s in self.stems})
         self.trie: dict = {}
-        loose = [t for t in self.terms if len(t) >= 5]
-        for term in loose:
+        loose, stems = ([t for t in part if len(t) >= 5] for part in (self.terms, self.stems))
+        for term, end in [*((t, "") for t in loose), *((t, "*") for t in stems)]:
             node = self.trie
             for c in term:
                 node = node.setdefault(c, {})
-            node[""] = term
-        # One edit leaves the first or the second half of a term as it is.
-        self.heads, self.tails = {t[:len(t) // 2] for t in loose}, {t[len(t) // 2:] for t in loose}
+            node[end] = term + end
+        # One edit leaves the first or the second half of a term as it is, and moves a stem's second half by one at most.
+        self.heads, self.tails = {t[:len(t) // 2] for t in loose + stems}, {t[len(t) // 2:] for t in loose}
         self.head_sizes, self.tail_sizes = ({len(x) for x in part} for part in (self.heads, self.tails))
+        self.stem_tails = {t[len(t) // 2:] for t in stems}
+        self.stem_places = {(n // 2 + d, n + d) for n in map(len, stems) for d in (-1, 0, 1)}
 
     def match(self, word: str) -> int:
-        """0 if a term or stem is in the word as it stands, 1 if a term of five letters or more is one edit away, else -1."""
+        """0 if the word is a term or begins with a stem, 1 if it does so but for one edit, else -1.
+
+        Terms and stems under five letters allow no edit.
+        """
         if word in self.terms or any(word[:n] in self.stems for n in self.stem_sizes):
             return 0
         if len(word) < 4 or not (any(word[:n] in self.heads for n in self.head_sizes)
-                                 or any(word[-n:] in self.tails for n in self.tail_sizes)):
+                                 or any(word[-n:] in self.tails for n in self.tail_sizes)
+                                 or any(word[a:b] in self.stem_tails for a, b in self.stem_places)):
             return -1
         return 1 if self.within(word, 1) else -1
 
     def within(self, word: str, edits: int) -> str | None:
-        """A term at most ``edits`` insertions, deletions or exchanges away from the word.
+        """A term at most ``edits`` insertions, deletions or exchanges away from the word, or a stem from its beginning.
 
         The automaton's state after a path is, for each prefix of the word, the edits spent so far; a state
         with none left within ``edits`` accepts nothing below it.
@@ -68,8 +74,10 @@ class Lexicon:
             node, state = todo.pop()
             if "" in node and state[-1] <= edits:
                 return node[""]
+            if "*" in node and min(state) <= edits:
+                return node["*"]
             for c, below in node.items():
-                if c:
+                if c and c != "*":
                     new = [state[0] + 1]
                     for i, w in enumerate(word):
                         new.append(min(state[i] + (w != c), state[i + 1] + 1, new[i] + 1))
@@ -131,7 +139,7 @@ def _without_copies(sample: DataFrame) -> DataFrame:
 def learn_terms(sample: DataFrame) -> list[str]:
     """Words and stems that mark toxic documents beyond chance, each as short as the evidence allows.
 
-    A term has to occur in three toxic documents and a fiftieth of them all, copies aside.
+    A term has to occur in three toxic documents, copies aside.
     """
     checkpoint_root(sample.sparkSession)
     sample = _without_copies(sample).checkpoint()
@@ -153,7 +161,7 @@ def learn_terms(sample: DataFrame) -> list[str]:
     # How surprising so many toxic documents are if the term meant nothing, against the number of terms tried.
     surprise = (F.col("toxic") * F.log(share / rate)
                 + F.when(F.col("clean") > 0, F.col("clean") * F.log((1 - share) / (1 - rate))).otherwise(0.0))
-    terms = counted.where((F.col("toxic") >= max(3, totals[1] / 50)) & (share >= 0.9) & (surprise >= 12)).collect()
+    terms = counted.where((F.col("toxic") >= 3) & (share >= 0.9) & (surprise >= 12)).collect()
     toxic = {r["term"]: r["toxic"] for r in terms}
     chosen: list[str] = []
     for term in sorted(toxic, key=lambda t: (len(t), t)):

@@ -140,6 +140,16 @@ def test_toxic_terms_are_learned_and_found_misspelt(spark):
     assert [lexicon.match(w) for w in ("zonkhead", "zonkhed", "zonkheadx", "zankhead", "zankhed")] == [0, 1, 1, 1, -1]
 
 
+def test_stems_are_found_misspelt_and_rare_terms_are_learned(spark):
+    lexicon = toxicity.Lexicon(["zonkhea*", "blar*"])
+    asked = ("zonkheaded", "zonkeading", "zankheads", "xzonkheads", "zankeads", "blurs")
+    assert [lexicon.match(w) for w in asked] == [0, 1, 1, 1, -1, -1]
+    # Ten of 610 toxic texts are in a language of their own.
+    rows = [(i, words(i, 8) + (" zonkhead" if i < 600 else "")) for i in range(3000)] + [(4000 + i, words(i, 20, "uvwxyz") + " qwrtlump") for i in range(10)]
+    sample = spark.createDataFrame([(t, int(i < 600 or i >= 4000)) for i, t in rows], "text string, toxic int")
+    assert any("qwrtlump".startswith(t.rstrip("*")) for t in toxicity.learn_terms(sample))
+
+
 def test_benchmark_items_are_found_with_other_numbers(spark):
     item = "A train leaves at 40 km per hour and 40 minutes later another one follows it at twice that speed"
     benchmark = spark.createDataFrame([(1, item), (2, None), (3, "short")], "item_id bigint, text string")
