@@ -1,8 +1,8 @@
 """Personal data in texts: strict patterns, and further candidates judged by gradient-boosted trees.
 
-Generators propose spans generously, overlapping ones too. Trees learn from format and context what the
-candidates that the strict patterns confirm have in common, and a threshold calibrated on held-out
-candidates decides which of the others are reported as well. All of it runs as Spark expressions: the
+Generators propose spans generously, overlapping ones too. Trees learn from format and context how
+addresses and numbers look that are written more loosely than the strict patterns allow; strict spans, rewritten
+that way, are their examples. A threshold calibrated on held-out candidates decides which ones are reported. All of it runs as Spark expressions: the
 fitted trees become a column, so texts are neither shuffled nor leave the JVM.
 """
 
@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 from forecheck.session import checkpoint_root
 
 KINDS = ("email", "ip", "card", "phone")
-# Documents that the trees are fitted on, about; the strict patterns label their candidates.
+# Documents that the trees are fitted on, about.
 TRAINING_DOCS = 20_000
 TREES, DEPTH = 10, 3
-# Share of the held-out candidates above the threshold that must be confirmed ones.
+# Share of the held-out candidates above the threshold that must be rewritten strict spans.
 PRECISION = 0.99
 
 _LOCAL, _HOST = "[A-Za-z0-9._%+-]", "[A-Za-z0-9-]"
@@ -50,8 +50,10 @@ _FEATURES = {
     "digits": lambda c: F.length(F.regexp_replace(c["value"], "[^0-9]", "")),
     "length": lambda c: F.length(c["value"]),
     "groups": lambda c: F.size(F.split(c["value"], "[^0-9A-Za-z]+")),
-    "dots": lambda c: F.length(F.regexp_replace(c["value"], r"[^.]", "")),
-    "at": lambda c: F.contains(c["value"], F.lit("@")).cast("int"),
+    "dots": lambda c: F.length(F.regexp_replace(F.regexp_replace(c["value"], r"[(\[]dot[)\]]", "."), r"[^.]", "")),
+    "spelt": lambda c: F.rlike(c["value"], F.lit(r"[(\[]at[)\]]")).cast("int"),
+    "bars": lambda c: F.length(F.regexp_replace(c["value"], "[^/:]", "")),
+    "last": lambda c: F.length(F.regexp_extract(c["value"], "[0-9]*$", 0)),
     "luhn": lambda c: _luhn(c).cast("int"),
     "glued": lambda c: (F.rlike(c["before"], F.lit(r"[\p{L}\p{N}_=]$")) | F.rlike(c["after"], F.lit(r"^[\p{L}\p{N}_]"))).cast("int"),
     "cue": lambda c: F.rlike(c["before"], F.lit(_CUES)).cast("int"),
@@ -107,16 +109,41 @@ def _overlaps(spans: Column, c: Column) -> Column:
     return F.exists(spans, lambda s: (s["start"] < c["stop"]) & (c["start"] < s["stop"]))
 
 
+def _described(spans: Column, kind: str) -> Column:
+    return F.transform(spans, lambda c: F.struct(
+        F.lit(kind).alias("kind"), c["start"].alias("start"), c["stop"].alias("stop"),
+        *[f(c).cast("double").alias(name) for name, f in _FEATURES.items()]))
+
+
+# Looser ways to write what a strict pattern finds: (strict kind, kind of candidate, new value).
+_LOOSER = (
+    ("email", "contact", lambda v: F.concat(F.substring_index(v, "@", 1), F.lit(" (at) "),
+                                            F.replace(F.substring_index(v, "@", -1), F.lit("."), F.lit(" (dot) ")))),
+    ("phone", "number", lambda v: F.regexp_replace(v, r"^\+", "")),
+    ("phone", "number", lambda v: F.regexp_replace(v, r"^\+[0-9]{1,3}[\x20-]*(?=[(0-9])", "")),
+    # A social security number in the place of a phone number.
+    ("phone", "number", lambda v: F.regexp_replace(F.right(F.concat(F.lit("0"), F.regexp_replace(v, "[^0-9]", "")), F.lit(9)),
+                                                   "^(...)(..)(....)$", "$1-$2-$3")),
+)
+
+
+def _with_looser(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``looser``: the addresses and phone numbers in ``text``, rewritten, as candidates with their features."""
+    for kind in ("email", "phone"):
+        spans = _matches(_PATTERNS[kind], _NEEDS[kind])
+        docs = docs.withColumn(f"__{kind}", F.filter(spans, _VALID[kind]) if _VALID[kind] else spans)
+
+    def rewritten(strict: str, kind: str, change) -> Column:
+        return _described(F.transform(f"__{strict}", lambda s: s.withField("value", change(s["value"]))), kind)
+    return docs.withColumn("looser", F.concat(*[rewritten(*way) for way in _LOOSER])).drop("__email", "__phone")
+
+
 def _with_candidates(docs: DataFrame) -> DataFrame:
     """``docs`` with ``candidates``: what the generators propose, each with its features."""
     for kind, pattern in _GENERATORS.items():
         docs = docs.withColumn(f"__{kind}", _matches(pattern))
 
-    def described(kind: str) -> Column:
-        return F.transform(f"__{kind}", lambda c: F.struct(
-            F.lit(kind).alias("kind"), c["start"].alias("start"), c["stop"].alias("stop"),
-            *[f(c).cast("double").alias(name) for name, f in _FEATURES.items()]))
-    return docs.withColumn("candidates", F.concat(*map(described, _GENERATORS))).drop(*[f"__{k}" for k in _GENERATORS])
+    return docs.withColumn("candidates", F.concat(*[_described(F.col(f"__{k}"), k) for k in _GENERATORS])).drop(*[f"__{k}" for k in _GENERATORS])
 
 
 def _tree(node, names: list[str], row: Column) -> Column:
@@ -142,16 +169,19 @@ class SpanModel:
 def train(docs: DataFrame, limit: int = TRAINING_DOCS) -> SpanModel:
     """Fit trees on the candidates of about ``limit`` documents, those with the lowest hashes.
 
-    A candidate counts as personal data if a strict pattern confirms one that overlaps it. A quarter of the
-    candidates is held out to find the threshold. With one class only, nothing beyond the strict spans is reported.
+    Addresses and phone numbers that the strict patterns find count as personal data in each looser way to write
+    them; candidates apart from strict spans count as none, unless they are addresses spelt out. A quarter of both
+    is held out to find the threshold. With one class only, nothing beyond the strict spans is reported.
     """
     share = min(1.0, limit / max(1, docs.count()))
     order = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 20))
     sample = docs.where(order < share * (1 << 20)).select(F.coalesce("text", F.lit("")).alias("text"))
-    found = _with_candidates(strict_spans(sample)).select(
-        F.transform("candidates", lambda c: F.struct(c.alias("c"), _overlaps(F.col("base"), c).cast("double").alias("label"))).alias("rows"))
+    found = _with_looser(_with_candidates(strict_spans(sample)))
+    others = F.filter("candidates", lambda c: ~_overlaps(F.col("base"), c) & ~((c["spelt"] > 0) & (c["dots"] > 0)))
+    labelled = [F.transform(c, lambda c: F.struct(c.alias("c"), F.lit(label).alias("label")))
+                for c, label in ((others, 0.0), (F.col("looser"), 1.0))]
     checkpoint_root(docs.sparkSession)
-    rows = found.select(F.inline("rows")).select("label", "c.*")
+    rows = found.select(F.inline(F.concat(*labelled))).select("label", "c.*")
     rows = rows.withColumn("held_out", F.pmod(F.xxhash64(*rows.columns), F.lit(4)) == 0).checkpoint()
     fit = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(rows.where(~F.col("held_out")))
     if fit.select("label").distinct().count() < 2:
