@@ -7,6 +7,7 @@ so it works on any storage and a task that runs again leaves nothing twice.
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -34,7 +35,8 @@ def library_encoder(spec: str) -> ChunkEncoder:
 
     A worker keeps its encoder, and the chunks it has met, from one task to the next.
     Chunks of letters alone are one piece each, whose last token is the only one with a word end, so they go to the
-    library as one text and are told apart afterwards.
+    library as one text and are told apart afterwards. Letters that normalising takes apart make several pieces, so
+    words with such letters go by themselves, and so do all words if their number isn't that of the word ends.
     """
     tokenizer = Tokenizer.from_str(spec)
     vocab = tokenizer.get_vocab()
@@ -45,10 +47,11 @@ def library_encoder(spec: str) -> ChunkEncoder:
         return [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode_new(chunks: list[str]) -> list[bytes]:
-        words = [c for c in chunks if c.lower().isalpha()]  # a few letters become two signs in lower case
+        # A few letters become two signs in lower case.
+        words = [c for c in chunks if c.lower().isalpha() and unicodedata.is_normalized("NFC", c)]
         data = batch([" ".join(words)])[0]
         cuts = [0, *(4 * (np.flatnonzero(ends[np.frombuffer(data, "<u4")]) + 1)).tolist()]
-        found = {w: data[a:b] for w, a, b in zip(words, cuts, cuts[1:])}
+        found = {w: data[a:b] for w, a, b in zip(words, cuts, cuts[1:])} if len(cuts) == len(words) + 1 else {}
         odd = [c for c in chunks if c not in found]
         found.update(zip(odd, batch(odd)))
         return list(map(found.__getitem__, chunks))

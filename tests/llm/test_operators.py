@@ -4,6 +4,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -102,6 +103,16 @@ def test_tokens_equal_the_library_and_blocks_read_back(spark, tokenizer_file, tm
     assert [np.frombuffer(r.ids, "<u4").tolist() for r in read] == [[*x, 1] for x in ids]
 
 
+def test_letters_that_normalising_takes_apart_leave_other_words_alone(tokenizer_file):
+    from tokenizers import Tokenizer
+    library = Tokenizer.from_file(tokenizer_file)
+    with open(tokenizer_file, encoding="utf-8") as f:
+        encode = token_blocks.library_encoder(f.read())
+    texts = ["first \u0938\u095c\u0915 second third", "fourth \ufb2a fifth sixth"]
+    ids, bounds = encode(pa.array(texts))
+    assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == [library.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_best_matches_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     table = rng.normal(0, 0.3, (300, 12)).round(2)
