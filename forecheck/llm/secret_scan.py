@@ -23,7 +23,7 @@ bearer authorization credential session cookie access account admin test data ta
 insert update delete create index id uuid type true false null none undefined self this error message
 abcdefghijklmnopqrstuvwxyz 0123456789 placeholder changeme your-token-here xxxxxxxx 00000000"""
 CONTEXT = 200
-# How far behind a sensitive word a candidate may begin and still have its first characters.
+# How far behind a sensitive word a candidate may begin.
 REACH = 80
 MIN_LENGTH = 16
 # Compressed bytes that a candidate has to add, for each of its characters.
@@ -61,8 +61,9 @@ class SecretScanner:
         """Incompressible strings shortly after a sensitive word that no fixed pattern has taken."""
         judged: dict[int, int] = {}
         for word in _SENSITIVE.finditer(text):
-            near = _CANDIDATE.search(text, word.end(), word.end() + REACH)
-            if near and near.start() not in judged:
+            for near in _CANDIDATE.finditer(text, word.end(), word.end() + REACH + MIN_LENGTH - 1):
+                if near.start() in judged:
+                    continue
                 start, end = _CANDIDATE.match(text, near.start()).span()
                 value = text[start:end]
                 mixed = any(c.isdigit() for c in value) and any(c.isalpha() for c in value)

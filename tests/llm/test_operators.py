@@ -177,6 +177,15 @@ def test_secrets_have_exact_spans_and_novel_ones_are_added():
     assert scan.novel("bearer qX7vR2mZ9pLk4TwB8sNd1HfY", []) and not scan.novel("bearer of the number 1111111111111111aaaa", [])
 
 
+def test_every_candidate_near_a_sensitive_word_is_measured():
+    # The keys are random characters made up for the test.
+    keys = ["qX7vR2mZ9pLk4TwB8sNd1HfY", "Jc5Wy0GtE3uKa6QxM9bVz2Po", "r8DnS4hLi7FgU1eXk0CqT5Ym"]
+    scan = secret_scan.SecretScanner()
+    for text, held in ((f'api_keys: ["{keys[0]}", "{keys[1]}", "{keys[2]}"]', keys),
+                       (f'token_for_release_pipeline: "{keys[0]}"', keys[:1])):
+        assert [text[s:e] for s, _, e in scan.novel(text, scan.fixed(text))] == held
+
+
 def test_personal_data_spans(spark):
     text = "é a@b.co_x@y.zz 999.1.2.3.4 1.2.3.4, 4111 1111 1111 1111 +1 (229) 555-4838"
     table = docs(spark, [*ODD, (10, text)])
