@@ -121,7 +121,7 @@ def proportions(scores: np.ndarray, counts: np.ndarray, penalty: float = 3.0) ->
                 break
             found, value = mixture(scores[:, [*chosen, k]], counts)
             if value - best <= cost:
-                break
+                continue
             chosen, best, shares = [*chosen, k], value, found
     out = np.zeros(scores.shape[1])
     out[chosen] = shares

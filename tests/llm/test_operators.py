@@ -140,6 +140,13 @@ def test_languages_and_texts_without_letters(spark):
     assert {10, 11, 13} <= {r.doc_id for r in language.with_known_language(asked, model).collect()}
 
 
+def test_a_close_relative_does_not_hide_a_further_language():
+    # Columns: the main language, a relative that is a little likelier for many words, and one with words of its own.
+    scores = np.array([[-5.0, -4.0, -9.0]] * 80 + [[-5.0, -9.0, -9.0]] * 80 + [[-16.0, -16.0, -8.0]] * 9)
+    shares = language.proportions(scores, np.ones(len(scores)))
+    assert shares[2] == pytest.approx(9 / 169, abs=0.03) and shares[1] == 0
+
+
 def test_toxic_terms_are_learned_and_found_misspelt(spark):
     rows = [(i, words(i, 30) + (" zonkhead blarg " if i % 4 == 0 else "")) for i in range(200)]
     labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(200)], "doc_id bigint, toxic int")
