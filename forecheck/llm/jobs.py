@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecheck.llm import (bpe, contamination, language, line_dedup, pii, secret_scan, simhash, token_blocks, topk,
-                           toxicity)
+from forecheck.llm import (bpe, contamination, fill_middle, filter_audit, language, line_dedup, ngram_model, pii,
+                           secret_scan, simhash, token_blocks, topk, toxicity)
 from forecheck.llm.rows import fold
 from forecheck.session import run_folder
 from forecheck.tables import read_table
@@ -94,6 +94,28 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
                         F.sha2(_span_text("base"), 256).alias("base_sha256"), _span_text("spans").alias("spans"))
 
 
+def fill_in_middle_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document is rearranged, with digests of the new text and of the original restored from it."""
+    made = fill_middle.fill_in_middle(read_table(spark, folder, "documents"))
+    return fill_middle.restore(made).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", "output_sha256",
+        F.sha2(F.encode("restored", "UTF-8"), 256).alias("restored_sha256"))
+
+
+def filter_order_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What five filters remove from each language's documents, step by step in every order."""
+    failures = filter_audit.failed_filters(read_table(spark, folder, "documents"), F.col("lang"))
+    return filter_audit.audit(failures, read_table(spark, folder, "labels"))
+
+
+def text_log_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document; a tenth of the documents is held out from learning."""
+    docs, held_out = read_table(spark, folder, "documents"), F.coalesce(fold("doc_id", 10) == 0, F.lit(False))
+    scores = ngram_model.log_probabilities(docs, ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score",
+                         "score")
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that are in no language the labelled ones teach; columns stay as they are."""
     return language.with_known_language(docs, language.train(docs, fold("doc_id", 4) != 2))
