@@ -10,7 +10,6 @@ import json
 import unicodedata
 from array import array
 from collections.abc import Sequence
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from forecheck.llm.chunks import ChunkEncoder
-from forecheck.llm.rows import map_texts
+from forecheck.llm.chunks import REMEMBERED, ChunkEncoder
+from forecheck.llm.rows import held_by_worker, map_texts
 
 _NONE = 1 << 62
 
@@ -93,7 +92,7 @@ class Bpe:
         self.tokens = pa.array([names.get(i, "") for i in range(max(names) + 1)], pa.string())
         self.split_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self.split_ascii = regex.compile(data["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
-        self.encode = ChunkEncoder(lambda chunks: [self._chunk(c) for c in chunks])
+        self.encode = ChunkEncoder(lambda chunks: [self._chunk(c) for c in chunks], REMEMBERED // 2)
 
     def _piece(self, piece: bytes) -> bytes:
         """Ids of one piece, given in UTF-8."""
@@ -124,12 +123,6 @@ class Bpe:
         return pc.binary_join(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), tokens), " ")
 
 
-@lru_cache(1)
-def _model(spec: str) -> Bpe:
-    """A worker keeps its model, and the chunks it has met, from one task to the next."""
-    return Bpe(spec)
-
-
 def encode_and_decode(docs: DataFrame, tokenizer_file: str, keep=("doc_id",)) -> DataFrame:
     """The ``keep`` columns, ``ids`` (little-endian unsigned 32-bit integers) and ``decoded`` text of each document.
 
@@ -139,7 +132,7 @@ def encode_and_decode(docs: DataFrame, tokenizer_file: str, keep=("doc_id",)) ->
         spec = f.read()
 
     def start():
-        bpe = _model(spec)
+        bpe = held_by_worker(Bpe, spec)  # with the chunks it has met
 
         def scan(texts):
             ids, bounds = bpe.encode(texts)
@@ -147,7 +140,7 @@ def encode_and_decode(docs: DataFrame, tokenizer_file: str, keep=("doc_id",)) ->
             coded = pa.Array.from_buffers(pa.binary(), len(texts), [None, offsets, pa.py_buffer(ids)])
             return coded, bpe.decode(ids, bounds)
         return scan
-    return map_texts(docs, start, "ids binary, decoded string", keep, arrow=True)
+    return map_texts(docs, start, "ids binary, decoded string", keep, arrow=True, holds=True)
 
 
 def round_trip_digests(docs: DataFrame, tokenizer_file: str, also: Sequence[str] = ()) -> DataFrame:

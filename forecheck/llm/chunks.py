@@ -8,8 +8,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Chunks whose ids a worker remembers; beyond it keeps those of the last texts, which holds the common ones.
-REMEMBERED = 800_000
+# Bytes of memory for chunks and their ids; beyond it only those of the last texts stay, which holds the common ones.
+REMEMBERED = 200 << 20
+# What a remembered chunk takes besides its own letters and ids.
+_ENTRY = 200
 _MARKS = frozenset(".,;:!?")
 _LETTERS = frozenset("abcdefghijklmnopqrstuvwxyz")
 
@@ -33,8 +35,8 @@ class ChunkEncoder:
     unsigned 32-bit integers.
     """
 
-    def __init__(self, encode_new: Callable[[list[str]], Iterable[bytes]]):
-        self.encode_new = encode_new
+    def __init__(self, encode_new: Callable[[list[str]], Iterable[bytes]], room: int = REMEMBERED):
+        self.encode_new, self.room, self.size = encode_new, room, 0
         self.known: dict[str, bytes] = {"": b""}
 
     def _learn(self, chunks: list[str]) -> None:
@@ -43,6 +45,7 @@ class ChunkEncoder:
         unseen = [w for w in words if w not in self.known]
         self.known.update(zip(unseen, self.encode_new(unseen)))
         self.known.update([(c, self.known[w] + self.known[c[-1]]) for c, w in new.items() if w != c])
+        self.size += sum(_ENTRY + len(c) + len(self.known[c]) for c in {*new, *unseen})
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and where each text's ids begin in it (and the last one's end)."""
@@ -53,8 +56,9 @@ class ChunkEncoder:
         chunks, at = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy()
         self._learn(chunks)
         found = list(map(self.known.__getitem__, chunks))
-        if len(self.known) > REMEMBERED:
-            self.known = {"": b"", **dict(zip(chunks, found))}
+        if self.size > self.room:
+            last = [(c, f) for c, f in zip(chunks, found) if len(c) < _ENTRY]
+            self.known, self.size = {"": b"", **dict(last)}, 2 * _ENTRY * len(last)
         pool = np.frombuffer(b"".join(found), "<u4")
         sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
         first, counts = np.cumsum(sizes) - sizes, sizes[at]

@@ -26,7 +26,7 @@ ORDER = 2
 PRIOR = 20.0
 # Added to each token's count in the estimate without context, which also covers one unknown token.
 FLOOR = 0.1
-BLOCK_TOKENS = 400_000
+BLOCK_TOKENS = 150_000
 # N-grams that a shard is meant to hold; the number of shards follows the size of the corpus.
 SHARD_GRAMS = 2_000_000
 # No word holds a blank, so these are no word's hashes.
@@ -37,12 +37,12 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 def packed(values: np.ndarray) -> bytes:
-    """Integers of 64 bits as bytes ordered by significance, so that compression takes out what is zero."""
-    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8).T).tobytes()
+    """Integers as bytes ordered by significance, so that compression takes out what is zero."""
+    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T).tobytes()
 
 
 def unpacked(data: bytes, dtype=np.uint64) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).reshape(-1).view(dtype)
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(np.dtype(dtype).itemsize, -1).T).reshape(-1).view(dtype)
 
 
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -67,7 +67,7 @@ def token_blocks(docs: DataFrame, train: Column) -> DataFrame:
             ids, learn, lengths, tokens = zip(*held)
             words, tokens = np.unique(np.concatenate(tokens), return_inverse=True)
             values = [block, [i for x in ids for i in x], [i for x in learn for i in x],
-                      np.concatenate(lengths), tokens.astype("<u4").tobytes(), words.tobytes()]
+                      np.concatenate(lengths), packed(tokens.astype("<u4")), words.tobytes()]
             return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(values, _TYPES)], names=_NAMES)
 
         for batch in batches:
@@ -102,7 +102,7 @@ class Block:
         words = np.frombuffer(row["words"], np.uint64)
         self.starts = np.cumsum(lengths + 1) - lengths - 1
         self.lengths = lengths
-        self.hashes = np.insert(words[np.frombuffer(row["tokens"], "<u4")], np.cumsum(lengths) - lengths, _START)
+        self.hashes = np.insert(words[unpacked(row["tokens"], "<u4")], np.cumsum(lengths) - lengths, _START)
         self.train = np.repeat(np.array(row["train"], bool), lengths + 1)
         place = np.arange(len(self.hashes)) - np.repeat(self.starts, lengths + 1)
         self.grams: list[np.ndarray] = []
@@ -112,7 +112,8 @@ class Block:
             if n > 1:
                 key = np.concatenate((key[:1], (key[:-1] ^ (key[:-1] >> np.uint64(31))) * _MIX + self.hashes[1:]))
             whole = place >= n - 1
-            grams, at = np.unique(key[whole], return_inverse=True)
+            # For more than one word, 56 bits tell n-grams apart and take less room on their way to the shards.
+            grams, at = np.unique(key[whole] & ~np.uint64(255) if n > 1 else key[whole], return_inverse=True)
             self.grams.append(grams)
             self.at.append(np.full(len(key), -1))
             self.at[-1][whole] = at

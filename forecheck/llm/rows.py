@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Hashable, Iterator, Sequence
 from pathlib import Path
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,20 +24,47 @@ def reach_package(spark: SparkSession) -> None:
         env["PYTHONPATH"] = f"{paths}:{_ROOT}".lstrip(":")
 
 
+_held: dict[tuple, Any] = {}
+
+
+def held_by_worker(make: Callable[..., Any], *args: Hashable) -> Any:
+    """``make(*args)``, kept by the Python worker for later tasks that ask for the same; it keeps one such object."""
+    if (make.__name__, *args) not in _held:
+        _held.clear()
+        _held[make.__name__, *args] = make(*args)
+    return _held[make.__name__, *args]
+
+
 def map_batches(rows: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
-                schema: StructType | str) -> DataFrame:
-    """``mapInArrow`` with workers that can import this package."""
+                schema: StructType | str, holds: bool = False) -> DataFrame:
+    """``mapInArrow`` with workers that can import this package.
+
+    Workers outlive a stage, so a task frees what earlier ones left with ``held_by_worker``, unless it ``holds`` too.
+    """
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not holds:
+            free_worker()
+        yield from run(batches)
+
     reach_package(rows.sparkSession)
-    return rows.mapInArrow(run, schema)
+    return rows.mapInArrow(task, schema)
+
+
+def free_worker() -> None:
+    """Let go of what this Python worker keeps between tasks."""
+    if _held:
+        _held.clear()
+        pa.default_memory_pool().release_unused()
 
 
 def map_texts(docs: DataFrame, start: Callable[[], Callable[..., Sequence]], added: str,
-              keep: Sequence[str] = ("doc_id",), also: Sequence[str] = (), arrow: bool = False) -> DataFrame:
+              keep: Sequence[str] = ("doc_id",), also: Sequence[str] = (), arrow: bool = False, holds: bool = False) -> DataFrame:
     """The ``keep`` columns of ``docs`` plus the ``added`` columns computed from each whole text.
 
     ``start`` runs once per task. It returns a function from a list of texts (null as "") and one list
     for each column of ``also`` to one sequence per added column (a DDL string); with ``arrow`` it gets
-    Arrow arrays instead of lists. Nothing is shuffled, and other columns are not read.
+    Arrow arrays instead of lists. Nothing is shuffled, and other columns are not read. ``holds`` is as in
+    ``map_batches``.
     """
     rows = docs.select(*keep, F.coalesce(F.col("text"), F.lit("")).alias("__text"), *also)
     new = StructType.fromDDL(added)
@@ -56,7 +84,7 @@ def map_texts(docs: DataFrame, start: Callable[[], Callable[..., Sequence]], add
                     [c if isinstance(c, pa.Array) else pa.array(c, type=t) for c, t in zip(made, types)],
                     names=names)
 
-    return map_batches(rows, run, schema)
+    return map_batches(rows, run, schema, holds)
 
 
 def document_key() -> list[Column]:

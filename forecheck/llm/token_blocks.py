@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import unicodedata
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from forecheck.llm.chunks import ChunkEncoder
-from forecheck.llm.rows import TEXTS_AT_ONCE, map_batches
+from forecheck.llm.rows import TEXTS_AT_ONCE, held_by_worker, map_batches
 from forecheck.llm.simple8b import pack, unpack
 
 END_ID = 1
@@ -29,11 +28,9 @@ _ARROW = [pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa
 _NAMES = ["part", "start", "doc_ids", "lengths", "words"]
 
 
-@lru_cache(1)
 def library_encoder(spec: str) -> ChunkEncoder:
     """Encodes with the ``tokenizers`` library, each distinct chunk of white-space-free text once.
 
-    A worker keeps its encoder, and the chunks it has met, from one task to the next.
     Chunks of letters alone are one piece each, whose last token is the only one with a word end, so they go to the
     library as one text and are told apart afterwards. Letters that normalising takes apart make several pieces, so
     words with such letters go by themselves, and so do all words if their number isn't that of the word ends.
@@ -70,7 +67,7 @@ def write_blocks(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
         spec = f.read()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, part, start = library_encoder(spec), TaskContext.get().partitionId(), 0
+        encode, part, start = held_by_worker(library_encoder, spec), TaskContext.get().partitionId(), 0
         docs, lengths, held, size = [], [], [], 0
 
         def block() -> pa.RecordBatch:
@@ -97,7 +94,7 @@ def write_blocks(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.xxhash64("text").alias("tie"))
     ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = rows.repartitionByRange(ranges, "doc_id", "tie").sortWithinPartitions("doc_id", "tie")
-    map_batches(ordered, run, _BLOCKS).write.parquet(path)
+    map_batches(ordered, run, _BLOCKS, holds=True).write.parquet(path)
 
 
 def read_blocks(spark: SparkSession, path: str) -> DataFrame:
