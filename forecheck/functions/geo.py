@@ -69,22 +69,26 @@ def contains_sql(parts: str = "parts") -> str:
     return f"exists({parts}, p -> size(p) > 0 AND {outer} AND NOT {hole})"
 
 
-def zone_cells(zones: DataFrame, cell_deg: float = 0.5) -> DataFrame:
-    """Zones indexed by grid cell: one row per (cell_x, cell_y) with its candidate zones.
-
-    Each zone is listed in every cell its bounding box touches; the candidates of a
-    cell are sorted by id so the first containing zone is the one with the smallest id.
-    """
+def zone_boxes(zones: DataFrame) -> DataFrame:
+    """Each readable zone's ``parts`` and the bounding box of their outer rings, from (x0, y0) to (x1, y1)."""
     z = zones.select(F.col("id").alias("zone_id"), geojson_parts("geography_bq").alias("parts"))
     pts = F.flatten(F.transform("parts", lambda p: F.get(p, 0)))
-    z = z.where(F.col("parts").isNotNull()).select(
+    return z.where(F.col("parts").isNotNull()).select(
         "zone_id", "parts",
         F.array_min(F.transform(pts, lambda v: v[0])).alias("x0"),
         F.array_max(F.transform(pts, lambda v: v[0])).alias("x1"),
         F.array_min(F.transform(pts, lambda v: v[1])).alias("y0"),
         F.array_max(F.transform(pts, lambda v: v[1])).alias("y1"))
+
+
+def zone_cells(zones: DataFrame, cell_deg: float = 0.5) -> DataFrame:
+    """Zones indexed by grid cell: one row per (cell_x, cell_y) with its candidate zones.
+
+    Each zone is listed in every cell its bounding box touches; the candidates of a
+    cell are sorted by id so the first containing zone is the one with the smallest id.
+    """
     c = F.lit(cell_deg)
-    cells = z.select(
+    cells = zone_boxes(zones).select(
         "zone_id", "parts",
         F.explode(F.sequence(F.floor(F.col("x0") / c), F.floor(F.col("x1") / c))).alias("cell_x"),
         F.col("y0"), F.col("y1"))

@@ -26,9 +26,9 @@ ORDER = 2
 PRIOR = 20.0
 # Added to each token's count in the estimate without context, which also covers one unknown token.
 FLOOR = 0.1
-BLOCK_TOKENS = 150_000
+BLOCK_TOKENS = 100_000
 # N-grams that a shard is meant to hold; the number of shards follows the size of the corpus.
-SHARD_GRAMS = 2_000_000
+SHARD_GRAMS = 1_000_000
 # No word holds a blank, so these are no word's hashes.
 _START, _END = (np.uint64(xxhash.xxh64_intdigest(f" {x}")) for x in ("start", "end"))
 _BLOCKS = ("block bigint, doc_ids array<bigint>, train array<boolean>, lengths array<bigint>, tokens binary, "
@@ -37,12 +37,16 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 def packed(values: np.ndarray) -> bytes:
-    """Integers as bytes ordered by significance, so that compression takes out what is zero."""
-    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T).tobytes()
+    """Non-negative integers in as many bytes each as the largest needs, ordered by significance to compress well."""
+    width = max(1, (int(values.max(initial=0)).bit_length() + 7) // 8)
+    return bytes([width]) + values.view(np.uint8).reshape(-1, values.itemsize).T[:width].tobytes()
 
 
 def unpacked(data: bytes, dtype=np.uint64) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(np.dtype(dtype).itemsize, -1).T).reshape(-1).view(dtype)
+    found = np.frombuffer(data, np.uint8, offset=1).reshape(data[0], -1)
+    values = np.zeros((found.shape[1], np.dtype(dtype).itemsize), np.uint8)
+    values[:, :data[0]] = found.T
+    return values.reshape(-1).view(dtype)
 
 
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -124,9 +128,9 @@ class Block:
         return np.bincount(at[self.train & (at >= 0)], minlength=len(self.grams[n - 1]))
 
 
-def _bounds(grams: np.ndarray, shards: int) -> np.ndarray:
-    edges = [(s << 64) // shards for s in range(1, shards)]
-    return np.concatenate(([0], np.searchsorted(grams, np.array(edges, np.uint64)), [len(grams)]))
+def _edge(shard: int, shards: int) -> np.uint64:
+    """The least hash of a shard's range."""
+    return np.uint64((shard << 64) // shards)
 
 
 def block_grams(blocks: DataFrame, order: int, shards: int) -> DataFrame:
@@ -135,10 +139,11 @@ def block_grams(blocks: DataFrame, order: int, shards: int) -> DataFrame:
         for row in _rows(batches):
             block, out = Block(row, order), []
             for n, grams in enumerate(block.grams, 1):
-                counts, cuts = block.counts(n), _bounds(grams, shards)
+                counts, edges = block.counts(n), np.array([_edge(s, shards) for s in range(shards)])
+                cuts = np.append(np.searchsorted(grams, edges), len(grams))
                 for shard, (a, b) in enumerate(zip(cuts, cuts[1:])):
                     if b > a:
-                        steps = np.diff(grams[a:b], prepend=np.uint64(0))
+                        steps = np.diff(grams[a:b], prepend=edges[shard])
                         out.append((shard, n, row["block"], packed(steps), packed(counts[a:b])))
             yield pa.RecordBatch.from_pandas(pd.DataFrame(out, columns=["shard", "n", "block", "grams", "counts"]),
                                              schema=_GRAMS, preserve_index=False)
@@ -155,13 +160,14 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             yield batch.slice(i, 1).to_pylist()[0]
 
 
-def gram_totals(grams: DataFrame) -> DataFrame:
+def gram_totals(grams: DataFrame, shards: int) -> DataFrame:
     """(block, shard, n, totals, n_known): how often all training documents have each of a block's n-grams.
 
     ``n_known`` is given once for each shard and length: how many distinct n-grams the training documents have.
     """
     def add_up(rows: pd.DataFrame) -> pd.DataFrame:
-        keys = [np.cumsum(unpacked(g), dtype=np.uint64) for g in rows["grams"]]
+        least = _edge(int(rows["shard"].iloc[0]), shards)
+        keys = [least + np.cumsum(unpacked(g), dtype=np.uint64) for g in rows["grams"]]
         distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
         counts = np.concatenate([unpacked(c, np.int64) for c in rows["counts"]])
         # Counts stay far below 2^53, so sums of doubles are exact.
@@ -253,7 +259,7 @@ def log_probabilities(docs: DataFrame, train: Column, order: int = ORDER, prior:
     learned = F.expr("aggregate(zip_with(lengths, train, (x, t) -> IF(t, x, 0L)), 0L, (a, x) -> a + x)")
     n_all, n_tokens = (x or 0 for x in blocks.agg(F.sum(tokens), F.sum(learned)).first())
     shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), order * n_all // SHARD_GRAMS)
-    gram_totals(block_grams(blocks, order, shards)).write.parquet(f"{folder}/totals")
+    gram_totals(block_grams(blocks, order, shards), shards).write.parquet(f"{folder}/totals")
     totals = spark.read.parquet(f"{folder}/totals")
     n_words = totals.where("n = 1").agg(F.sum("n_known")).first()[0] or 0
 

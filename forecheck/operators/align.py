@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecheck.functions.metrics import circular_mean, circular_mean_parts, most_frequent
@@ -16,7 +16,7 @@ PAIR_MEASURES = ["precipitation_mm", "main_desc", "sub_desc", "temp_c", "wind_sp
 MEAN_MEASURES = ["temp_c", "wind_speed_ms", "precipitation_mm", "precipitation_prob", "uv_index"]
 
 
-def _reduce(df: DataFrame, keys: list[str], count_as: str | None = None) -> DataFrame:
+def reduce_rows(df: DataFrame, keys: list[str], count_as: str | None = None) -> DataFrame:
     """Group rows into one: means of numbers, circular mean of direction, most frequent text."""
     aggs = [F.avg(m).alias(m) for m in MEAN_MEASURES]
     aggs += circular_mean_parts(F.col("wind_dir_deg"), "_dir")
@@ -31,7 +31,7 @@ def _reduce(df: DataFrame, keys: list[str], count_as: str | None = None) -> Data
 def zone_observation_means(obs: DataFrame, index: ZoneIndex) -> DataFrame:
     """Mean observed weather per zone and UTC hour over distinct rows of zoned stations."""
     rows = observations_in_zones(obs, index).withColumn("window_start", hour_start("observed_at"))
-    means = _reduce(rows, ["zone_id", "window_start"], count_as="n_obs")
+    means = reduce_rows(rows, ["zone_id", "window_start"], count_as="n_obs")
     return means.select("zone_id", "window_start", plus_hours("window_start", 1).alias("window_finish"),
                         "n_obs", *PAIR_MEASURES)
 
@@ -63,7 +63,7 @@ def hourly_forecasts_in_zones(fc: DataFrame, index: ZoneIndex) -> DataFrame:
     hourly = latest.where(F.col("target_finish") == plus_hours("target_start", 1))
     zones = location_zones(fc, index).where(F.col("zone_id").isNotNull())
     located = hourly.join(zones, ["service", "location", "lat", "lon"])
-    return _reduce(located, ["service", "zone_id", "target_start", "forecast_before_hr"])
+    return reduce_rows(located, ["service", "zone_id", "target_start", "forecast_before_hr"])
 
 
 def pair_forecasts(fc_zone: DataFrame, obs_means: DataFrame) -> DataFrame:
@@ -89,11 +89,14 @@ def _measures_struct(prefix: str, extra) -> F.Column:
     return F.struct(*fields, extra.alias("extra_conditions"))
 
 
-def forecast_v_obs(pairs: DataFrame, obs_means: DataFrame, zones: DataFrame) -> DataFrame:
+def forecast_v_obs(pairs: DataFrame, obs_means: DataFrame, zones: DataFrame,
+                   conditions: Column | None = None) -> DataFrame:
     """The nested forecast-versus-observation table, one row per zone and hour.
 
-    Lists are bounded by services times leads per zone-hour.
+    Lists are bounded by services times leads per zone-hour. ``conditions`` is what ``obs_means`` say about an
+    observed mean in text, by default the number of observations behind it.
     """
+    conditions = F.col("n_obs").cast("string") if conditions is None else conditions
     data = F.struct(F.col("forecast_before_hr"), *[F.col(f"f_{m}").alias(m) for m in PAIR_MEASURES],
                     F.lit(None).cast("string").alias("extra_conditions"))
     per_service = (pairs.groupBy("zone_id", "target_start", "service")
@@ -106,7 +109,7 @@ def forecast_v_obs(pairs: DataFrame, obs_means: DataFrame, zones: DataFrame) ->
         "zone_id", F.col("window_start").alias("target_start"),
         F.struct(*[(F.col(m) * hours).alias(m) if m == "precipitation_mm" else F.col(m).alias(m)
                    for m in PAIR_MEASURES],
-                 F.col("n_obs").cast("string").alias("extra_conditions")).alias("observation_mean"))
+                 conditions.alias("extra_conditions")).alias("observation_mean"))
     out = (nested.join(obs, ["zone_id", "target_start"]).join(zone_dimension(zones), "zone_id")
            .select(F.col("target_start").alias("forecast_target_time_start"),
                    plus_hours("target_start", 1).alias("forecast_target_time_finish"),

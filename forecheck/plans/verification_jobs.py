@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from forecheck.operators import align as A, comparison, quality as Q, verification as V
+from forecheck.operators import align as A, comparison, nearest, quality as Q, verification as V
 from forecheck.operators.zones import ZoneIndex, observations_in_zones
 from forecheck.session import run_folder, use_utc
 from forecheck.tables import read_table
@@ -38,6 +39,23 @@ def zone_observation_means(spark: SparkSession, folder: str) -> DataFrame:
     return Inputs(spark, folder).means()
 
 
+def complete_observation_means(spark: SparkSession, folder: str) -> DataFrame:
+    """An observed mean for every zone and hour with forecasts, estimated from near stations where it has none.
+
+    The nested forecast-versus-observation table is written from them, estimates marked as such.
+    """
+    i = Inputs(spark, folder)
+    out = run_folder(spark, "complete_observation_means")
+    forecasts = A.hourly_forecasts_in_zones(i.fc, i.index)
+    nearest.complete_means(forecasts, i.obs, i.zones, i.index).write.parquet(f"{out}/means")
+    means = spark.read.parquet(f"{out}/means")
+    observed = means.withColumnRenamed("target_start", "window_start")
+    nested = A.forecast_v_obs(A.pair_forecasts(forecasts, observed), observed, i.zones,
+                              F.to_json(F.struct("estimated", "n_stations")))
+    A.check_forecast_v_obs(nested).write.parquet(f"{out}/forecast_v_obs")
+    return means
+
+
 def observation_window_match(spark: SparkSession, folder: str) -> DataFrame:
     i = Inputs(spark, folder)
     rows = observations_in_zones(i.obs, i.index).select("zone_id", "station_id", "observed_at", "temp_c")

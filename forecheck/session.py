@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+_ROOT = str(Path(__file__).resolve().parents[1])
+
 DEFAULT_CONF = {
     # All instants are handled in UTC; day, week and month buckets depend on it.
     "spark.sql.session.timeZone": "UTC",
@@ -64,3 +67,10 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any storage that Spark can read."""
     found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found)
+
+
+def reach_package(spark: SparkSession) -> None:
+    """Let Python workers import this package from where the driver has it, if it isn't installed."""
+    env = spark.sparkContext.environment
+    if _ROOT not in (paths := env.get("PYTHONPATH", "")).split(":"):
+        env["PYTHONPATH"] = f"{paths}:{_ROOT}".lstrip(":")
