@@ -173,8 +173,29 @@ def test_benchmark_items_are_found_with_other_numbers(spark):
     benchmark = spark.createDataFrame([(1, item), (2, None), (3, "short")], "item_id bigint, text string")
     table = docs(spark, [*ODD, (10, words(1, 30) + ". " + item), (11, item.replace("40", "75")),
                          (12, item.replace("40", "75", 1)), (13, words(2, 90))])
-    assert {(r.doc_id, r.item_id) for r in contamination.contaminated(table, benchmark).collect()} == {(10, 1), (11, 1)}
-    assert contamination.without_benchmark(table, benchmark).count() == len(ODD) + 2
+    got = {(r.doc_id, r.item_id): r.n_windows for r in contamination.contaminated(table, benchmark).collect()}
+    # In document 12 only one of two equal numbers is exchanged: the eight windows without it are unchanged.
+    assert got == {(10, 1): 13, (11, 1): 13, (12, 1): 8}
+    assert contamination.without_benchmark(table, benchmark).count() == len(ODD) + 1
+
+
+def test_benchmark_items_are_found_with_words_added_or_left_out(spark):
+    item = words(21, 18) + " Anna " + words(22, 19)
+    benchmark = spark.createDataFrame([(1, item)], "item_id bigint, text string")
+    parts = item.split()
+    table = docs(spark, [(1, " ".join(parts[:19] + ["also"] + parts[19:])), (2, " ".join(parts[:19] + parts[20:])),
+                         (3, item.replace("Anna", "Mary Jones")), (4, " ".join(parts[:19])), (5, item.upper())])
+    got = {r.doc_id: r.n_windows for r in contamination.contaminated(table, benchmark).collect()}
+    assert got == {1: 24, 2: 23, 3: 24, 5: 31}
+
+
+def test_short_benchmark_items_are_found_word_for_word(spark):
+    items = ["What is the capital of France?", "What is 3 + 4 ?", "12 + 7 * 30 - 5 + 11 - 4 + 9 - 2 ="]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
+    table = docs(spark, [(1, f"{words(1, 9)}. {items[0]} Paris"), (2, items[0].upper()), (3, "What is the capital of Spain?"),
+                         (4, "so what is 3 + 4 then"), (5, "what is 3 - 4"), (6, f"{items[2]} 58"), (7, items[2].replace("7", "8"))])
+    # In document 7 six of the nine windows of the long sum are unchanged.
+    assert {(r.doc_id, r.item_id) for r in contamination.contaminated(table, benchmark).collect()} == {(1, 0), (2, 0), (4, 1), (6, 2), (7, 2)}
 
 
 def test_secrets_have_exact_spans_and_novel_ones_are_added():
