@@ -16,6 +16,8 @@ SERVICE_SCORE_COLUMNS = {
     "uv_mae": "uv_index", "wind_dir_mae": "wind_dir_deg", "precipitation_brier": "precipitation_prob",
     "main_desc_match": "main_desc", "sub_desc_match": "sub_desc",
 }
+# Size of quantile sketches: ranks are right within about 0.7%, in few kilobytes.
+SKETCH_K = 400
 MATCH_MEASURES = {"main_desc", "sub_desc"}
 SCORED_MEASURES = ["precipitation_mm", "main_desc", "sub_desc", "temp_c", "wind_speed_ms",
                    "wind_dir_deg", "precipitation_prob", "uv_index"]
@@ -120,3 +122,29 @@ def quality_by_region(pairs: DataFrame, zones: DataFrame, services: DataFrame, m
     nested = _nest(per_region.join(regions, "region"), ["period_start", "period_end"], QUALITY_BY_REGION,
                    extra=["cities"])
     return flat, nested
+
+
+def daily_error_summaries(pairs: DataFrame) -> DataFrame:
+    """Each service's temperature errors per UTC day as sums and a quantile sketch, all of which can be added up."""
+    error = F.abs(F.col("f_temp_c") - F.col("o_temp_c"))
+    rows = pairs.select("service", F.to_date("target_start").alias("day"), error.alias("error")).where("error IS NOT NULL")
+    return rows.groupBy("service", "day").agg(
+        F.count(F.lit(1)).alias("n_pairs"), F.sum("error").alias("sum_error"), F.sum(F.col("error") * F.col("error")).alias("sum_square"),
+        F.kll_sketch_agg_double("error", SKETCH_K).alias("sketch"))
+
+
+def error_calendar(summaries: DataFrame) -> DataFrame:
+    """Temperature errors per UTC day, ISO week and calendar month, made from daily summaries alone.
+
+    ``p50`` and ``p90`` are errors that occurred, within about 1% of the exact rank.
+    """
+    kinds = F.explode(F.array(*[F.struct(F.lit(k).alias("period_type"), F.date_trunc(k, "day").alias("period_start"))
+                                for k in ("day", "week", "month")]))
+    rows = summaries.withColumn("period", kinds).select("*", "period.*")
+    merged = rows.groupBy("period_type", "period_start", "service").agg(
+        F.sum("n_pairs").alias("n_pairs"), F.sum("sum_error").alias("error"), F.sum("sum_square").alias("square"),
+        F.kll_merge_agg_double("sketch", SKETCH_K).alias("sketch"))
+    return merged.select(
+        "period_type", "period_start", "service", "n_pairs", (F.col("error") / F.col("n_pairs")).alias("mae"),
+        F.sqrt(F.col("square") / F.col("n_pairs")).alias("rmse"),
+        *[F.kll_sketch_get_quantile_double("sketch", F.lit(q)).alias(f"p{round(100 * q)}") for q in (0.5, 0.9)])

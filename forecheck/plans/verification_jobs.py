@@ -197,3 +197,21 @@ def service_status_board(spark: SparkSession, folder: str) -> DataFrame:
     """How each service is doing: its latest issue, and its temperature error this week and the week before."""
     i = Inputs(spark, folder, "city_forecasts", "city_obs")
     return comparison.status_board(i.pairs(), i.fc, i.services)
+
+
+def accuracy_confidence(spark: SparkSession, folder: str) -> DataFrame:
+    """For every two services, the difference in temperature error with its 95% interval."""
+    return comparison.difference_intervals(Inputs(spark, folder, "city_forecasts", "city_obs").pairs())
+
+
+def best_service_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """The forecast of the lately most accurate service, for every zone, hour and lead."""
+    i = Inputs(spark, folder, "city_forecasts", "city_obs")
+    return comparison.best_recent(i.pairs(), A.hourly_forecasts_in_zones(i.fc, i.index))
+
+
+def temperature_error_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    """Temperature error per service and day, week and month, from daily summaries that are written first."""
+    path = run_folder(spark, "temperature_error_calendar") + "/daily"
+    Q.daily_error_summaries(Inputs(spark, folder, "city_forecasts", "city_obs").pairs()).write.parquet(path)
+    return Q.error_calendar(spark.read.parquet(path))
