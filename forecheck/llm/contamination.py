@@ -182,44 +182,50 @@ def _window_map(windows: DataFrame) -> bytes:
     return held.tobytes()
 
 
-def windows_held(matches: list[dict]) -> int:
-    """How many of an item's windows one copy of it holds, given (item_at, item_slots, slots) of those with equal templates.
+def held(matches: list[dict]) -> tuple[int, int]:
+    """How many windows and how many words of an item one copy holds, from its windows with equal templates.
 
-    Windows with the item's own fillings always count. Others count if they exchange each filling for what most
-    matches have in its place.
+    A match has the window's place in the item, its ``size`` in words and both fillings. Windows with the item's own
+    fillings always count. Others count if they exchange each filling for what most matches have in its place.
     """
     votes = Counter(pair for m in matches for pair in set(zip(m["item_slots"], m["slots"])))
     usual: dict[int, int] = {}
     for (old, new), _ in sorted(votes.items(), key=lambda x: (-x[1], x[0])):
         usual.setdefault(old, new)
-    return len({m["item_at"] for m in matches if m["item_slots"] == m["slots"]
-                or all(usual[old] == new for old, new in zip(m["item_slots"], m["slots"]))})
+    windows = {(m["item_at"], m["size"] or WINDOW) for m in matches if m["item_slots"] == m["slots"]
+               or all(usual[old] == new for old, new in zip(m["item_slots"], m["slots"]))}
+    return len(windows), len({at + k for at, size in windows for k in range(size)})
 
 
-def _with_windows_held(copies: DataFrame) -> DataFrame:
-    """``copies`` with ``n_windows`` in place of their ``matches``."""
+def _with_held(copies: DataFrame) -> DataFrame:
+    """``copies`` with ``n_windows`` and ``n_words`` in place of their ``matches``."""
     kept = [f for f in copies.schema if f.name != "matches"]
     names = [f.name for f in kept]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            held = [windows_held(batch.column("matches")[i].as_py()) for i in range(batch.num_rows)]
-            yield pa.RecordBatch.from_arrays([*map(batch.column, names), pa.array(held, pa.int32())], names=[*names, "n_windows"])
-    return map_batches(copies, run, StructType([*kept, StructField("n_windows", IntegerType())]))
+            counts = [held(batch.column("matches")[i].as_py()) for i in range(batch.num_rows)]
+            yield pa.RecordBatch.from_arrays(
+                [*map(batch.column, names), *[pa.array([c[i] for c in counts], pa.int32()) for i in (0, 1)]],
+                names=[*names, "n_windows", "n_words"])
+    return map_batches(copies, run, StructType([*kept, StructField("n_windows", IntegerType()),
+                                                StructField("n_words", IntegerType())]))
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
     """(document key, doc_id, item_id, n_windows, share): documents holding ``min_share`` of a benchmark item.
 
-    ``share`` is the part of the item's windows of eight words found in one copy, in which words may be added or
-    left out, and fillings exchanged as ``windows_held`` says. Items under eight words have to occur as a whole, word
+    ``share`` is the part of the item's words that lie in windows found in one copy. Between windows, words may be
+    added, left out or exchanged, and within them fillings may be exchanged as ``held`` says. Items under eight words have to occur as a whole, word
     for word and with their signs of arithmetic, so an item of one word marks every document with that word. A copy
     may be in capitals throughout. Null texts are empty, and items without words are never reported. Repeated items
     count once.
     """
     checkpoint_root(docs.sparkSession)
     items = _item_windows(benchmark.select("item_id", "text")).distinct().checkpoint()
-    totals = items.groupBy("item_id").agg(F.countDistinct("at").alias("n_item"))
+    width = F.when(F.col("size") == 0, WINDOW).otherwise(F.col("size"))
+    totals = items.select("item_id", F.explode(F.sequence("at", F.col("at") + width - 1)).alias("word")).groupBy(
+        "item_id").agg(F.count_distinct("word").alias("n_item"))
     sizes = sorted(r["size"] for r in items.where("size > 0").select("size").distinct().collect())
     found = _document_windows(docs.select("doc_id", "text", *document_key()), _window_map(items), sizes)
     pairs = found.join(items.select("item_id", "window", "size", F.col("at").alias("item_at"), F.col("slots").alias("item_slots")),
@@ -229,10 +235,10 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_S
     along = Window.partitionBy(*own).orderBy("shift")
     pairs = pairs.withColumn("new", F.coalesce((F.col("shift") - F.lag("shift").over(along) >= WINDOW).cast("int"), F.lit(0)))
     copies = (pairs.withColumn("copy", F.sum("new").over(along)).groupBy(*own, "copy")
-              .agg(F.collect_set(F.struct("item_at", "item_slots", "slots")).alias("matches")).join(totals, "item_id")
-              .where(F.size(F.array_distinct("matches.item_at")) >= min_share * F.col("n_item")))
-    return (_with_windows_held(copies).groupBy(*own)
-            .agg(F.max("n_windows").alias("n_windows"), F.max(F.col("n_windows") / F.col("n_item")).alias("share"))
+              .agg(F.collect_set(F.struct("item_at", "size", "item_slots", "slots")).alias("matches")).join(totals, "item_id")
+              .where(WINDOW * F.size(F.array_distinct("matches.item_at")) >= min_share * F.col("n_item")))
+    return (_with_held(copies).groupBy(*own)
+            .agg(F.max("n_windows").alias("n_windows"), F.max(F.col("n_words") / F.col("n_item")).alias("share"))
             .where(F.col("share") >= min_share))
 
 

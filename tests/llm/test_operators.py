@@ -184,7 +184,7 @@ def test_benchmark_items_are_found_with_words_added_or_left_out(spark):
     benchmark = spark.createDataFrame([(1, item)], "item_id bigint, text string")
     parts = item.split()
     table = docs(spark, [(1, " ".join(parts[:19] + ["also"] + parts[19:])), (2, " ".join(parts[:19] + parts[20:])),
-                         (3, item.replace("Anna", "Mary Jones")), (4, " ".join(parts[:19])), (5, item.upper())])
+                         (3, item.replace("Anna", "Mary Jones")), (4, " ".join(parts[:18])), (5, item.upper())])
     got = {r.doc_id: r.n_windows for r in contamination.contaminated(table, benchmark).collect()}
     assert got == {1: 24, 2: 23, 3: 24, 5: 31}
 
