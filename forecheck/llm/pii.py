@@ -8,6 +8,7 @@ fitted trees become a column, so texts are neither shuffled nor leave the JVM.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.ml.classification import GBTClassifier
@@ -58,9 +59,15 @@ _FEATURES = {
     "glued": lambda c: (F.rlike(c["before"], F.lit(r"[\p{L}\p{N}_=]$")) | F.rlike(c["after"], F.lit(r"^[\p{L}\p{N}_]"))).cast("int"),
     "cue": lambda c: F.rlike(c["before"], F.lit(_CUES)).cast("int"),
 }
+_CHUNK = 256
 _SPAN = "array<struct<start:int,stop:int,value:string,before:string,after:string>>"
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used, in lambdas too."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def _matches(pattern: str, needs: str = "") -> Column:
     """All matches in ``text`` with their offsets in code points and 24 characters around them."""
     values, gaps = F.regexp_extract_all("text", F.lit(pattern), F.lit(0)), F.split("text", pattern, -1)
@@ -73,8 +80,18 @@ def _matches(pattern: str, needs: str = "") -> Column:
         span = F.struct(start.alias("start"), stop.alias("stop"), part["value"].alias("value"),
                         F.right(part["gap"], F.lit(24)).alias("before"), part["after"].alias("after"))
         return F.struct(stop.alias("at"), F.concat(held["out"], F.array(span)).alias("out"))
-    first = F.struct(F.lit(0).alias("at"), F.array().cast(_SPAN).alias("out"))
-    found = F.aggregate(parts, first, step, lambda held: held["out"])
+
+    def located(parts: Column) -> Column:
+        # An array that grows is copied at each step, so matches are taken in chunks whose offsets are summed first.
+        chunks = F.transform(F.sequence(F.lit(0), F.greatest((F.size(parts) - 1) / _CHUNK, F.lit(0)).cast("int")),
+                             lambda i: F.slice(parts, i * _CHUNK + 1, F.lit(_CHUNK)))
+        return _bound(chunks, lambda chunks: _bound(F.aggregate(
+            chunks, F.array(F.lit(0)), lambda at, chunk: F.concat(at, F.array(F.aggregate(
+                chunk, F.element_at(at, -1), lambda n, part: n + F.length(part["gap"]) + F.length(part["value"]))))),
+            lambda offsets: F.flatten(F.transform(chunks, lambda chunk, i: F.aggregate(
+                chunk, F.struct(F.get(offsets, i).alias("at"), F.array().cast(_SPAN).alias("out")), step,
+                lambda held: held["out"])))))
+    found = _bound(parts, located)
     some = F.rlike("text", F.lit(pattern))
     if needs:
         some = F.contains("text", F.lit(needs)) & some

@@ -8,6 +8,8 @@ nearly as many bytes as they hold.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
+from itertools import accumulate
 
 import zstandard
 from pyspark.sql import DataFrame
@@ -35,6 +37,7 @@ _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
 _SENSITIVE = re.compile(r"(?:passw|passphrase|secret|token|api.?key|access.?key|auth|bearer|credential|private.?key|"
                         r"client.?id|signature|session.?id)", re.IGNORECASE | re.ASCII)
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{%d,}" % MIN_LENGTH)
+_DIGIT, _LETTER = re.compile("[0-9]"), re.compile("[A-Za-z]")
 
 
 class SecretScanner:
@@ -58,18 +61,26 @@ class SecretScanner:
         return [(s, KINDS[k], e) for s, k, e in sorted(found)]
 
     def novel(self, text: str, taken: list[tuple[int, str, int]]) -> list[tuple[int, str, int]]:
-        """Incompressible strings shortly after a sensitive word that no fixed pattern has taken."""
-        judged: dict[int, int] = {}
-        for word in _SENSITIVE.finditer(text):
-            for near in _CANDIDATE.finditer(text, word.end(), word.end() + REACH + MIN_LENGTH - 1):
-                if near.start() in judged:
-                    continue
-                start, end = _CANDIDATE.match(text, near.start()).span()
-                value = text[start:end]
-                mixed = any(c.isdigit() for c in value) and any(c.isalpha() for c in value)
-                free = not any(s < end and start < e for s, _, e in taken)
-                judged[start] = end if mixed and free and self.novelty(text, start, end) >= MIN_NOVELTY else 0
-        return [(s, "novel", e) for s, e in judged.items() if e]
+        """Incompressible strings in or shortly after a sensitive word that no fixed pattern has taken.
+
+        Each run of candidate characters is judged once, from behind the last sensitive word in it that leaves enough
+        of it, so a secret has one span. Texts of any length take time in proportion to it.
+        """
+        words, found = [m.end() for m in _SENSITIVE.finditer(text)], []
+        starts, ends = [s for s, _, _ in taken], list(accumulate((e for _, _, e in taken), max))
+        for run in _CANDIDATE.finditer(text) if words else ():
+            start, end = run.span()
+            last = bisect_right(words, end - MIN_LENGTH) - 1
+            if last < 0 or words[last] < start - REACH:
+                continue
+            start = max(start, words[last])
+            before = bisect_left(starts, end) - 1
+            if before >= 0 and ends[before] > start:
+                continue
+            value = text[start:end]
+            if _DIGIT.search(value) and _LETTER.search(value) and self.novelty(text, start, end) >= MIN_NOVELTY:
+                found.append((start, "novel", end))
+        return found
 
 
 def secrets(docs: DataFrame, keep=("doc_id",)) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -214,6 +215,30 @@ def test_every_candidate_near_a_sensitive_word_is_measured():
         assert [text[s:e] for s, _, e in scan.novel(text, scan.fixed(text))] == held
 
 
+def test_a_secret_behind_several_sensitive_words_has_one_span():
+    # The key is random characters made up for the test.
+    key, scan = "qX7vR2mZ9pLk4TwB8sNd1HfY", secret_scan.SecretScanner()
+    text = f"client_secret_token_{key}"
+    assert [text[s:e] for s, _, e in scan.novel(text, [])] == [f"_{key}"]
+
+
+def test_scanning_long_texts_for_secrets_takes_time_in_proportion():
+    scan = secret_scan.SecretScanner()
+    def seconds(n):
+        text = "token_" * n + " " + f"secret x{'ab1' * 9} password=abcdefgh12 " * (n // 8)
+        began = time.process_time()
+        scan.novel(text, scan.fixed(text))
+        return time.process_time() - began
+    seconds(1000)
+    assert seconds(80_000) < 8 * seconds(20_000) + 0.1
+
+
+def test_offsets_stay_right_across_many_matches(spark):
+    text = "é 1.2.3.4 " * 1500
+    got = pii.personal_data(docs(spark, [(1, text)]), pii.SpanModel()).first().base
+    assert [(s.kind, s.start, s.stop) for s in got if s.kind == "ip"] == [("ip", 10 * i + 2, 10 * i + 9) for i in range(1500)]
+
+
 def test_personal_data_spans(spark):
     text = "é a@b.co_x@y.zz 999.1.2.3.4 1.2.3.4, 4111 1111 1111 1111 +1 (229) 555-4838"
     table = docs(spark, [*ODD, (10, text)])
