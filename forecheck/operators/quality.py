@@ -103,11 +103,11 @@ def quality_by_region(pairs: DataFrame, zones: DataFrame, services: DataFrame, m
     """Scores per UTC day, region (a zone's tidy city list) and service.
 
     Zones sharing a city list are pooled. The region key is the list's JSON
-    text, so the grouping is a plain string hash. Returns (flat rows, one per
+    text, so the grouping is a plain string hash; zones without a list are a region of their own. Returns (flat rows, one per
     zone of the region; nested table, one per region).
     """
     dim = zone_dimension(zones).select("zone_id", F.col("forecast_zone.cities").alias("cities"))
-    dim = dim.withColumn("region", F.to_json("cities"))
+    dim = dim.withColumn("region", F.coalesce(F.to_json("cities"), F.lit("")))
     if flat is None:
         p = with_period(pairs, period).join(dim.select("zone_id", "region"), "zone_id")
         keys = ["period_start", "period_end", "region"]

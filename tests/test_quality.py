@@ -96,3 +96,10 @@ def test_forecast_v_obs_round_trip(spark, data_root):
     for f in one.forecasts:
         leads = [d.forecast_before_hr for d in f.forecast_data]
         assert leads == sorted(leads)
+
+
+def test_a_zone_without_a_city_list_is_a_region(spark):
+    zones = spark.createDataFrame([(1, "Asia", "KR", None, None)], "id bigint, continent string, country string, "
+                                  "cities array<struct<level1:string,level2:string,level3:string,extra_levels:string>>, geography_bq string")
+    flat, nested = Q.quality_by_region(_pairs(spark), zones, _services(spark))
+    assert {r.service for r in flat.collect()} == {"a", "b"} and nested.count() == 1
