@@ -3,23 +3,29 @@
 The index is a table of exact reference counts: in how many documents each line key occurs. Cuckoo
 filters over the keys that are frequent, one per shard, tell most other lines apart at once; what
 passes them is settled against the exact counts. Counts and filters both take insertions and deletions.
+The number of shards follows the number of frequent keys, so that no filter outgrows a task.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecheck.llm.rows import KEY, document_key, map_batches, map_texts
-from forecheck.session import reach_package, run_folder
+from forecheck.session import checkpoint_root, reach_package, run_folder
 
 MIN_DOCS = 10
+# There are at least this many shards, and more once they would hold more keys than this each.
 SHARDS = 64
-# Filters up to this many bytes in all go to every task; beyond it, all lines meet the exact counts.
+SHARD_KEYS = 1 << 18
+# Filters up to this many bytes in all go to every task; beyond it, the lines go to the filters.
 FILTER_BYTES = 64 << 20
+# Then each shard's lines are spread over this many copies of its filter, as one line may be in most documents.
+COPIES = 16
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 
 
@@ -99,8 +105,8 @@ def _hash64(lines: pd.Series | list[bytes]) -> np.ndarray:
     return np.frombuffer(b"".join(lines), "<u8")[::2]
 
 
-def _shard() -> Column:
-    return F.pmod(F.crc32("line"), F.lit(SHARDS)).cast("int")
+def _shard(shards: int) -> Column:
+    return F.pmod(F.crc32("line"), F.lit(shards)).cast("int")
 
 
 def document_lines(docs: DataFrame) -> DataFrame:
@@ -124,40 +130,67 @@ def change_counts(counts: DataFrame, inserted: DataFrame | None = None, deleted:
     return counts.groupBy("line").agg(F.sum("n_docs").alias("n_docs")).where("n_docs > 0")
 
 
+FILTERS = "shard int, shards int, filter binary"
+
+
 def build_filters(counts: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
-    """(shard, filter): a cuckoo filter for each shard of the keys found in ``min_docs`` documents or more."""
+    """(shard, shards, filter): a cuckoo filter for each of the ``shards`` of keys found in ``min_docs`` documents.
+
+    ``counts`` are read twice, first for the number of frequent keys; they are best read from a written table.
+    """
+    frequent = counts.where(F.col("n_docs") >= min_docs)
+    return _filters_of(frequent, max(SHARDS, -(-frequent.count() // SHARD_KEYS)))
+
+
+def _filters_of(frequent: DataFrame, shards: int) -> DataFrame:
     def build(rows: pd.DataFrame) -> pd.DataFrame:
         made = CuckooFilter.of(_hash64(rows["line"]).tolist())
-        return pd.DataFrame({"shard": [rows["shard"].iloc[0]], "filter": [made.marks.tobytes()]})
-    reach_package(counts.sparkSession)
-    frequent = counts.where(F.col("n_docs") >= min_docs).select("line", _shard().alias("shard"))
-    return frequent.groupBy("shard").applyInPandas(build, "shard int, filter binary")
+        return pd.DataFrame({"shard": [rows["shard"].iloc[0]], "shards": [shards], "filter": [made.marks.tobytes()]})
+    reach_package(frequent.sparkSession)
+    return frequent.select("line", _shard(shards).alias("shard")).groupBy("shard").applyInPandas(build, FILTERS)
 
 
 def change_filters(filters: DataFrame, before: DataFrame, after: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
-    """The filters once counts went from ``before`` to ``after``: only keys that crossed ``min_docs`` are touched."""
+    """The filters once counts went from ``before`` to ``after``: only keys that crossed ``min_docs`` are touched.
+
+    A shard that has no room left is built anew from ``after``, and all are if their number no longer fits the keys.
+    """
+    first, frequent = filters.first(), after.where(F.col("n_docs") >= min_docs)
+    if first is None or frequent.count() > 2 * first.shards * SHARD_KEYS:
+        return build_filters(after, min_docs)
+    shards = first.shards
     old = before.where(F.col("n_docs") >= min_docs).select("line", F.lit(-1).alias("way"))
-    new = after.where(F.col("n_docs") >= min_docs).select("line", F.lit(1).alias("way"))
-    crossed = (old.unionByName(new).groupBy("line").agg(F.sum("way").alias("way")).where("way <> 0")
-               .withColumn("shard", _shard()))
+    crossed = (old.unionByName(frequent.select("line", F.lit(1).alias("way")))
+               .groupBy("line").agg(F.sum("way").alias("way")).where("way <> 0").withColumn("shard", _shard(shards)))
 
     def change(held: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
         made = CuckooFilter(table=held["filter"].iloc[0]) if len(held) else CuckooFilter(len(rows))
         hashes = _hash64(rows["line"]).tolist() if len(rows) else []
-        for value, way in sorted(zip(hashes, rows["way"]), key=lambda x: x[1]):
-            if not (made.insert(value) if way > 0 else made.delete(value)):
-                raise ValueError("a shard's filter is full or does not match the counts; build the filters anew")
+        fits = all(made.insert(value) if way > 0 else made.delete(value)
+                   for value, way in sorted(zip(hashes, rows["way"]), key=lambda x: x[1]))
         shard = (held if len(held) else rows)["shard"].iloc[0]
-        return pd.DataFrame({"shard": [shard], "filter": [made.marks.tobytes()]})
+        return pd.DataFrame({"shard": [shard], "shards": [shards], "filter": [made.marks.tobytes() if fits else None]})
 
-    reach_package(filters.sparkSession)
-    return filters.groupBy("shard").cogroup(crossed.groupBy("shard")).applyInPandas(change, "shard int, filter binary")
+    spark = filters.sparkSession
+    reach_package(spark)
+    checkpoint_root(spark)
+    changed = filters.groupBy("shard").cogroup(crossed.groupBy("shard")).applyInPandas(change, FILTERS).checkpoint()
+    full = changed.where(F.col("filter").isNull()).select("shard")
+    anew = frequent.withColumn("shard", _shard(shards)).join(full, "shard", "left_semi")
+    return changed.where(F.col("filter").isNotNull()).unionByName(_filters_of(anew, shards))
 
 
 def _may_be_frequent(lines: DataFrame, filters: DataFrame) -> DataFrame:
-    """The lines that pass their shard's filter, if the filters are small enough to send; else all lines."""
-    if (filters.agg(F.sum(F.octet_length("filter"))).first()[0] or 0) > FILTER_BYTES:
-        return lines
+    """The lines that pass their shard's filter."""
+    checkpoint_root(lines.sparkSession)
+    filters = filters.checkpoint()
+    size, shards = filters.agg(F.sum(F.octet_length("filter")), F.max("shards")).first()
+    lines = lines.withColumn("shard", _shard(shards or SHARDS))
+    return (_filters_to_lines if (size or 0) <= FILTER_BYTES else _lines_to_filters)(lines, filters).drop("shard")
+
+
+def _filters_to_lines(lines: DataFrame, filters: DataFrame) -> DataFrame:
+    """Every task gets all filters, and no line is shuffled."""
     tables = {r["shard"]: bytes(r["filter"]) for r in filters.collect()}
 
     def run(batches):
@@ -169,9 +202,31 @@ def _may_be_frequent(lines: DataFrame, filters: DataFrame) -> DataFrame:
                 of = np.flatnonzero(shards == s)
                 keep[of] = held[s].contains(hashes[of])
             yield batch.filter(keep)
+    return map_batches(lines, run, lines.schema)
+
 
-    rows = lines.withColumn("shard", _shard())
-    return map_batches(rows, run, rows.schema).drop("shard")
+def _lines_to_filters(lines: DataFrame, filters: DataFrame) -> DataFrame:
+    """Lines are shuffled to their shard's filter, so that a task holds one filter at a time, whatever their number."""
+    copies = filters.select("shard", "filter", F.explode(F.sequence(F.lit(0), F.lit(COPIES - 1))).alias("copy"))
+    spread = lines.withColumn("copy", F.pmod(F.col(KEY[0]), F.lit(COPIES)).cast("int"))
+    met = (spread.unionByName(copies, allowMissingColumns=True).repartition("shard", "copy")
+           .sortWithinPartitions("shard", F.col("filter").isNull()))
+    names = lines.columns
+
+    def run(batches):
+        shard, held = None, None
+        for batch in batches:
+            shards, tables, own = batch.column("shard").to_numpy(), batch.column("filter"), batch.column("line")
+            is_line, keep = tables.is_null().to_numpy(zero_copy_only=False), np.zeros(batch.num_rows, bool)
+            for s in np.unique(shards).tolist():
+                of = np.flatnonzero(shards == s)
+                if not is_line[of[0]]:
+                    shard, held = s, CuckooFilter(table=tables[int(of[0])].as_py())
+                of = of[is_line[of]]
+                if shard == s and len(of):
+                    keep[of] = held.contains(_hash64(own.take(pa.array(of)).to_pylist()))
+            yield batch.select(names).filter(keep)
+    return map_batches(met, run, lines.schema)
 
 
 def drop_shared_lines(docs: DataFrame, min_docs: int = MIN_DOCS, counts: DataFrame | None = None) -> DataFrame:

@@ -73,6 +73,52 @@ def test_shared_lines_go_and_counts_are_reversible(spark):
     assert sorted(map(tuple, after.collect())) == sorted(map(tuple, before.collect()))
 
 
+def test_filters_follow_insertions_and_deletions(spark, monkeypatch):
+    """Documents join and leave: the changed filters hold the same keys as filters that are built anew."""
+    monkeypatch.setattr(line_dedup, "SHARDS", 3)
+    old = docs(spark, [(i, "\n".join(f"line {n}" for n in range(i % 2, 400, 2))) for i in range(6)])
+    more = docs(spark, [(10 + i, "\n".join(f"new {n}" for n in range(900))) for i in range(3)])
+    gone = old.where("doc_id = 1")
+    before = line_dedup.reference_counts(old).checkpoint()
+    after = line_dedup.change_counts(before, inserted=more, deleted=gone).checkpoint()
+    changed = line_dedup.change_filters(line_dedup.build_filters(before, 3), before, after, 3)
+    keys = {"before": before, "after": after}
+    frequent = {k: {bytes(r.line) for r in t.where("n_docs >= 3").collect()} for k, t in keys.items()}
+    assert len(frequent["before"]) == 400 and len(frequent["after"]) == 200 + 900
+    for filters in (changed, line_dedup.build_filters(after, 3)):
+        held = [line_dedup.CuckooFilter(table=r.filter) for r in filters.collect()]
+        assert len(held) == 3 and sum((f.marks > 0).sum() for f in held) == 1100
+        passed = line_dedup._may_be_frequent(after.withColumn("__k1", F.xxhash64("line")), filters)
+        assert frequent["after"] <= {bytes(r.line) for r in passed.collect()}
+    monkeypatch.setattr(line_dedup, "SHARD_KEYS", 100)
+    assert {r.shards for r in line_dedup.change_filters(changed, before, after, 3).collect()} == {11}
+
+
+def test_large_filters_give_the_same_result(spark, monkeypatch):
+    rows = [(i, f"common\n{words(i % 7, 3)}\nown {i}\n\ncommon") for i in range(90)] + ODD
+    want = sorted(map(tuple, line_dedup.line_digests(docs(spark, rows)).collect()), key=str)
+    assert sum(r[2] for r in want) == 90 * 3
+    monkeypatch.setattr(line_dedup, "FILTER_BYTES", 0)
+    seen, route = [], line_dedup._lines_to_filters
+    monkeypatch.setattr(line_dedup, "_lines_to_filters", lambda *a: seen.append(a) or route(*a))
+    assert sorted(map(tuple, line_dedup.line_digests(docs(spark, rows)).collect()), key=str) == want and seen
+
+
+def test_shared_lines_match_a_plain_count(spark):
+    rng = random.Random(5)
+    pool = [" Mixed Case\t", "mixed case", "", "  ", "ΑΣ", "ας", *[f"line {n}" for n in range(30)]]
+    rows = [(i, "\n".join(rng.choices(pool, k=rng.randint(0, 12)))) for i in range(80)] + ODD
+    keys = lambda t: [x.strip(" \t\n\v\f\r").translate({c: c + 32 for c in range(65, 91)}) for x in (t or "").split("\n")]
+    n_docs = {}
+    for _, t in rows:
+        for k in set(keys(t)) - {""}:
+            n_docs[k] = n_docs.get(k, 0) + 1
+    want = [(i, "\n".join(x for x, k in zip((t or "").split("\n"), keys(t)) if n_docs.get(k, 0) < 10)) for i, t in rows]
+    got = line_dedup.drop_shared_lines(docs(spark, rows)).select("doc.doc_id", "kept").collect()
+    assert max(n_docs.values()) >= 10 > min(n_docs.values())
+    assert sorted(map(tuple, got), key=str) == sorted(want, key=str)
+
+
 def test_cuckoo_filter_takes_members_in_and_out():
     values = np.random.default_rng(1).integers(0, 2**63, 5000).astype(np.uint64)
     held = line_dedup.CuckooFilter.of(values[:4000].tolist())
