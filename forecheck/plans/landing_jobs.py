@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecheck.operators import landing_audit as audit
+from forecheck.operators import drift, landing_audit as audit
 from forecheck.session import run_folder, use_utc
 from forecheck.sources.landing import catalog, classify, not_in_ledger, pending
 from forecheck.sources.sinks import quarantine
@@ -110,3 +110,11 @@ def kma_backfill_requests(spark: SparkSession, folder: str) -> DataFrame:
     return (missing.join(grids, "target_id")
             .select("target_id", "feed", "hour_start", "nx", "ny", kst_base_hour("hour_start").alias("b"))
             .select("target_id", "feed", "hour_start", "nx", "ny", "b.base_date", "b.base_time"))
+
+
+def landing_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Fields that appear, vanish or change type from one day of a feed to the next; each day's fields are written."""
+    use_utc(spark)
+    path = run_folder(spark, "landing_schema_drift") + "/field_types"
+    drift.field_types(read_table(spark, folder, "revised_files")).write.parquet(path)
+    return drift.schema_changes(spark.read.parquet(path))

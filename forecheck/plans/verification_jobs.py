@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecheck.operators import align as A, comparison, nearest, quality as Q, verification as V
+from forecheck.operators import align as A, comparison, nearest, quality as Q, rain, verification as V
 from forecheck.operators.zones import ZoneIndex, observations_in_zones
 from forecheck.session import run_folder, use_utc
 from forecheck.tables import read_table
@@ -215,3 +215,16 @@ def temperature_error_calendar(spark: SparkSession, folder: str) -> DataFrame:
     path = run_folder(spark, "temperature_error_calendar") + "/daily"
     Q.daily_error_summaries(Inputs(spark, folder, "city_forecasts", "city_obs").pairs()).write.parquet(path)
     return Q.error_calendar(spark.read.parquet(path))
+
+
+def rain_probability_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    """Rain probabilities corrected by what early days teach, scored on later ones; the curves are written."""
+    path = run_folder(spark, "rain_probability_calibration") + "/curves"
+    rain.calibration_curves(Inputs(spark, folder, "city_forecasts", "city_obs").pairs(), TRAIN_UNTIL).write.parquet(path)
+    return rain.calibration_scores(spark.read.parquet(path))
+
+
+def rain_event_timing(spark: SparkSession, folder: str) -> DataFrame:
+    """How early or late, and how long, forecast rain is against observed rain, per service and lead."""
+    i = Inputs(spark, folder, "city_forecasts", "city_obs")
+    return rain.event_timing(i.fc, i.obs, i.index)
