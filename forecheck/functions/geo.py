@@ -81,35 +81,70 @@ def zone_boxes(zones: DataFrame) -> DataFrame:
         F.array_max(F.transform(pts, lambda v: v[1])).alias("y1"))
 
 
-def zone_cells(zones: DataFrame, cell_deg: float = 0.5) -> DataFrame:
-    """Zones indexed by grid cell: one row per (cell_x, cell_y) with its candidate zones.
-
-    Each zone is listed in every cell its bounding box touches; the candidates of a
-    cell are sorted by id so the first containing zone is the one with the smallest id.
-    """
-    c = F.lit(cell_deg)
-    cells = zone_boxes(zones).select(
-        "zone_id", "parts",
-        F.explode(F.sequence(F.floor(F.col("x0") / c), F.floor(F.col("x1") / c))).alias("cell_x"),
-        F.col("y0"), F.col("y1"))
-    cells = cells.select(
-        "zone_id", "parts", "cell_x",
-        F.explode(F.sequence(F.floor(F.col("y0") / c), F.floor(F.col("y1") / c))).alias("cell_y"))
-    return (cells.groupBy("cell_x", "cell_y")
-            .agg(F.array_sort(F.collect_list(F.struct("zone_id", "parts"))).alias("candidates")))
+# Cells are squares with sides of 2**-level degrees; one of the first level is wider than the globe.
+LEVELS = range(-9, 7)
+MOST_SPLITS = 5
 
 
-def assign_zone(points: DataFrame, lon: str, lat: str, cells: DataFrame,
-                cell_deg: float = 0.5, out: str = "zone_id") -> DataFrame:
-    """Add ``out``: the smallest id of the zones containing (lon, lat), or null.
-
-    An equi-join on the grid cell (broadcast or shuffled by Spark's size checks)
-    followed by the exact test; works for batch and streaming ``points``.
+def _touches_cell(r: str, i: str) -> str:
+    """SQL: edge ``i`` of ring ``r`` comes within ``half`` of (px, py) both ways, or so close that rounding could matter."""
+    x1, y1, x2, y2 = _edge(r, i, 0, 0), _edge(r, i, 0, 1), _edge(r, i, 1, 0), _edge(r, i, 1, 1)
+    return (f"greatest({x1}, {x2}) >= px - half AND least({x1}, {x2}) <= px + half "
+            f"AND greatest({y1}, {y2}) >= py - half AND least({y1}, {y2}) <= py + half "
+            f"AND abs(({x2} - {x1}) * (py - {y1}) - ({y2} - {y1}) * (px - {x1})) "
+            f"<= (abs({x2} - {x1}) + abs({y2} - {y1})) * half + 1e-9")
+
+
+def _quarters(cell: str) -> str:
+    """SQL: the quarters of a cell that the zone ``parts`` reaches; ``whole`` ones lie inside it, far from any edge."""
+    touched = f"exists(parts, p -> exists(p, r -> exists(sequence(0, size(r) - 1), i -> {_touches_cell('r', 'i')})))"
+    inside = contains_sql()
+    for name in ("px", "py", "half"):
+        touched, inside = touched.replace(name, f"q.{name}"), inside.replace(name, f"q.{name}")
+    side = f"pow(2D, -{cell}.level - 1)"
+    quarters = (f"transform(array(0, 1, 2, 3), n -> struct(2 * {cell}.x + n % 2 AS x, 2 * {cell}.y + n DIV 2 AS y, "
+                f"(2 * {cell}.x + n % 2 + 0.5D) * {side} AS px, (2 * {cell}.y + n DIV 2 + 0.5D) * {side} AS py, "
+                f"0.500001D * {side} AS half))")
+    judged = f"transform({quarters}, q -> struct(q.x AS x, q.y AS y, q.px AS px, q.py AS py, NOT {touched} AS whole))"
+    return (f"transform(filter({judged}, q -> NOT q.whole OR {inside}), "
+            f"q -> struct({cell}.level + 1 AS level, q.x AS x, q.y AS y, q.whole AS whole))")
+
+
+def zone_cells(zones: DataFrame, vertices_a_split: int = 16) -> DataFrame:
+    """Squares that cover the zones: (level, x, y, zone_id, whole), ``whole`` if the cell lies inside the zone.
+
+    A zone begins with at most four cells as wide as itself. Those on its boundary are quartered again and again, the
+    more often the more vertices it has, so that few points near a detailed boundary meet the exact test. The number
+    of cells depends on a zone's detail and never on its size. Zones are covered where they lie, without a shuffle;
+    they are read once beforehand to see how often the most detailed one is to be quartered.
+    """
+    z = zone_boxes(zones)
+    wide = F.greatest(F.col("x1") - F.col("x0"), F.col("y1") - F.col("y0"), F.lit(2.0 ** -LEVELS[-1]))
+    n = F.aggregate(F.flatten("parts"), F.lit(0), lambda total, ring: total + F.size(ring))
+    z = z.select("zone_id", "parts", "x0", "x1", "y0", "y1",
+                 F.greatest(F.floor(-F.log2(wide)), F.lit(LEVELS[0])).cast("int").alias("top"),
+                 F.least(F.floor(F.log2(n / vertices_a_split)), F.lit(MOST_SPLITS)).cast("int").alias("splits"))
+    span = "sequence(CAST(floor({0}0 * pow(2D, top)) AS BIGINT), CAST(floor({0}1 * pow(2D, top)) AS BIGINT))"
+    z = z.withColumn("cells", F.expr(f"flatten(transform({span.format('x')}, x -> transform({span.format('y')}, "
+                                     "y -> struct(top AS level, x AS x, y AS y, false AS whole))))"))
+    for turn in range(z.agg(F.max("splits")).first()[0] or 0):
+        z = z.withColumn("cells", F.expr(
+            f"flatten(transform(cells, c -> IF(c.whole OR splits <= {turn} OR c.level >= {LEVELS[-1]}, array(c), {_quarters('c')})))"))
+    return z.select("zone_id", F.inline("cells"))
+
+
+def assign_zone(points: DataFrame, lon: str, lat: str, cells: DataFrame, shapes: DataFrame,
+                out: str = "zone_id") -> DataFrame:
+    """The distinct rows of ``points`` with ``out``: the smallest id of the zones containing (lon, lat), or null.
+
+    Points meet the cells of all levels that hold them in an equi-join. Only those in cells on a boundary are
+    tested against the zone's polygon, which ``shapes`` (zone_id, parts) hold once.
     """
-    c = F.lit(cell_deg)
-    p = points.withColumn("_cx", F.floor(F.col(lon) / c)).withColumn("_cy", F.floor(F.col(lat) / c))
-    joined = p.join(cells.withColumnRenamed("cell_x", "_cx").withColumnRenamed("cell_y", "_cy"),
-                    ["_cx", "_cy"], "left")
-    test = contains_sql("z.parts").replace("px", f"`{lon}`").replace("py", f"`{lat}`")
-    first = F.expr(f"get(filter(candidates, z -> {test}), 0).zone_id")
-    return joined.withColumn(out, first).drop("_cx", "_cy", "candidates")
+    level = F.explode(F.array(*[F.lit(n) for n in LEVELS])).alias("_level")
+    keyed = points.select("*", level).select("*", *[
+        F.floor(F.col(c) * F.pow(F.lit(2.0), F.col("_level"))).alias(a) for c, a in ((lon, "_x"), (lat, "_y"))])
+    cells = cells.select("whole", F.col("zone_id").alias("_zone"), *[F.col(c).alias(f"_{c}") for c in ("level", "x", "y")])
+    shapes = shapes.select(F.col("zone_id").alias("_zone"), "parts")
+    test = contains_sql().replace("px", f"`{lon}`").replace("py", f"`{lat}`")
+    met = keyed.join(cells, ["_level", "_x", "_y"], "left").join(shapes, "_zone", "left")
+    return met.groupBy(*points.columns).agg(F.min(F.expr(f"CASE WHEN whole OR {test} THEN _zone END")).alias(out))

@@ -125,7 +125,7 @@ def bias_correction(pairs: DataFrame, split) -> DataFrame:
 def daily_extremes(owm: DataFrame, obs: DataFrame, index: ZoneIndex) -> DataFrame:
     """OpenWeather daily min/max temperature against station extremes in the zone and local day."""
     # Documents outside every zone are dropped before whole nested documents are compared.
-    places = index.assign(owm.select("lat", "lon").distinct()).where(F.col("zone_id").isNotNull()).drop("zone_id")
+    places = index.assign(owm.select("lat", "lon").distinct()).where(F.col("zone_id").isNotNull())
     docs = (owm.join(places, ["lat", "lon"], "left_semi").distinct()
             .select("lat", "lon", "timezone_offset", "current_dt", "daily"))
     d = docs.select("lat", "lon", "timezone_offset", "current_dt", F.explode("daily").alias("d"))
@@ -133,7 +133,7 @@ def daily_extremes(owm: DataFrame, obs: DataFrame, index: ZoneIndex) -> DataFram
     fc = d.select("lat", "lon", start.alias("target_start"), plus_hours(start, 24).alias("target_finish"),
                   F.floor((F.unix_seconds(start) - F.col("current_dt")) / 86400).cast("bigint").alias("lead_days"),
                   (F.col("d.temp.min") - KELVIN).alias("f_min"), (F.col("d.temp.max") - KELVIN).alias("f_max"))
-    fc = index.assign(fc.where(F.col("lead_days") >= 0)).where(F.col("zone_id").isNotNull())
+    fc = fc.where(F.col("lead_days") >= 0).join(places, ["lat", "lon"])
     windows = fc.select("zone_id", "target_start", "target_finish").distinct()
     rows = observations_in_zones(obs, index).where(F.col("temp_c").isNotNull())
     ext = (match_windows(rows.select("zone_id", "observed_at", "temp_c"), windows)

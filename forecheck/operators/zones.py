@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecheck.functions.geo import assign_zone, geojson_point, zone_cells
+from forecheck.functions.geo import assign_zone, geojson_point, zone_boxes, zone_cells
 from forecheck.functions.text import tidy_text
 
 CITY_FIELDS = ["level1", "level2", "level3", "extra_levels"]
-DEFAULT_CELL_DEG = 0.5
 
 
 def tidy_cities(cities: str = "cities"):
@@ -34,14 +33,14 @@ def flatten_zone_dimension(dim: DataFrame) -> DataFrame:
 
 
 class ZoneIndex:
-    """Zones indexed by grid cell for point-in-zone lookups (fixed dimension, built once)."""
+    """Zones covered with cells for point-in-zone lookups (fixed dimension, built once)."""
 
-    def __init__(self, zones: DataFrame, cell_deg: float = DEFAULT_CELL_DEG):
-        self.cell_deg = cell_deg
-        self.cells = zone_cells(zones, cell_deg)
+    def __init__(self, zones: DataFrame, vertices_a_split: int = 16):
+        self.cells = zone_cells(zones, vertices_a_split)
+        self.shapes = zone_boxes(zones).select("zone_id", "parts")
 
     def assign(self, points: DataFrame, lon: str = "lon", lat: str = "lat", out: str = "zone_id") -> DataFrame:
-        return assign_zone(points, lon, lat, self.cells, self.cell_deg, out)
+        return assign_zone(points, lon, lat, self.cells, self.shapes, out)
 
 
 def station_zones(obs: DataFrame, index: ZoneIndex) -> DataFrame:
