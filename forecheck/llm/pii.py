@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from functools import reduce
+from math import isqrt
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -19,8 +20,6 @@ from pyspark.sql import functions as F
 from forecheck.session import checkpoint_root
 
 KINDS = ("email", "ip", "card", "phone")
-# Documents that the trees are fitted on, about.
-TRAINING_DOCS = 20_000
 TREES, DEPTH = 10, 3
 # Share of the held-out candidates above the threshold that must be rewritten strict spans.
 PRECISION = 0.99
@@ -183,32 +182,34 @@ class SpanModel:
         return 1 / (1 + F.exp(-2 * margin))
 
 
-def train(docs: DataFrame, limit: int = TRAINING_DOCS) -> SpanModel:
-    """Fit trees on the candidates of about ``limit`` documents, those with the lowest hashes.
+def train(docs: DataFrame) -> SpanModel:
+    """Fit trees on the candidates of all documents.
 
     Addresses and phone numbers that the strict patterns find count as personal data in each looser way to write
     them; candidates apart from strict spans count as none, unless they are addresses spelt out. A quarter of both
-    is held out to find the threshold. With one class only, nothing beyond the strict spans is reported.
+    is held out to find the threshold. With one class only, nothing beyond the strict spans is reported. Candidates
+    with equal features are one row that weighs as many as they are, so rows grow more slowly than the documents.
     """
-    share = min(1.0, limit / max(1, docs.count()))
-    order = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 20))
-    sample = docs.where(order < share * (1 << 20)).select(F.coalesce("text", F.lit("")).alias("text"))
-    found = _with_looser(_with_candidates(strict_spans(sample)))
+    found = _with_looser(_with_candidates(strict_spans(docs.select(F.coalesce("text", F.lit("")).alias("text")))))
     others = F.filter("candidates", lambda c: ~_overlaps(F.col("base"), c) & ~((c["spelt"] > 0) & (c["dots"] > 0)))
     labelled = [F.transform(c, lambda c: F.struct(c.alias("c"), F.lit(label).alias("label")))
                 for c, label in ((others, 0.0), (F.col("looser"), 1.0))]
     checkpoint_root(docs.sparkSession)
     rows = found.select(F.inline(F.concat(*labelled))).select("label", "c.*")
-    rows = rows.withColumn("held_out", F.pmod(F.xxhash64(*rows.columns), F.lit(4)) == 0).checkpoint()
+    rows = (rows.withColumn("held_out", F.pmod(F.xxhash64(*rows.columns), F.lit(4)) == 0)
+            .groupBy("held_out", "label", *_FEATURES).agg(F.count(F.lit(1)).cast("double").alias("n")).checkpoint())
     fit = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(rows.where(~F.col("held_out")))
-    if fit.select("label").distinct().count() < 2:
+    sizes = [r["count"] for r in fit.groupBy("label").count().collect()]
+    if len(sizes) < 2:
         return SpanModel()
-    fitted = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=7).fit(fit)
+    # Places to split at come from all rows if these are no more than the square of the bins.
+    bins = max(32, isqrt(sum(sizes)) + 1)
+    fitted = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, maxBins=bins, weightCol="n", seed=7).fit(fit)
     trees = [(w, t._call_java("rootNode")) for w, t in zip(fitted.treeWeights, fitted.trees)]
     row = F.struct(*_FEATURES)
     steps = {r["p"]: (r["n"], r["right"]) for r in rows.where("held_out").select(
-        F.floor(SpanModel(trees).likely(row) * 100).alias("p"), "label").groupBy("p").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("label").alias("right")).collect()}
+        F.floor(SpanModel(trees).likely(row) * 100).alias("p"), "label", "n").groupBy("p").agg(
+        F.sum("n").alias("n"), F.sum(F.col("label") * F.col("n")).alias("right")).collect()}
     threshold, n, right = 2.0, 0, 0.0
     for p in sorted(steps, reverse=True):
         n, right = n + steps[p][0], right + steps[p][1]

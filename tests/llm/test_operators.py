@@ -294,19 +294,29 @@ def test_personal_data_spans(spark):
     assert got[1].spans == got[5].spans == []
 
 
-def test_loosely_written_personal_data_is_reported(spark):
+def contacts():
     # Addresses and numbers are made up for the test.
     rng = random.Random(4)
     digits = lambda n: "".join(rng.choices("0123456789", k=n))
-    rows = [(i, f"{words(i, 5)} mail {words(i, 1)}@{words(i + 1, 1)}.org or call +1 ({digits(3)}) {digits(3)}-{digits(4)} "
+    return [(i, f"{words(i, 5)} mail {words(i, 1)}@{words(i + 1, 1)}.org or call +1 ({digits(3)}) {digits(3)}-{digits(4)} "
                 f"{words(i, 3)} on 20{digits(2)}/1{digits(1)}/2{digits(1)} for {digits(3)}.{digits(2)} {words(i, 3)} @ {words(i, 2)}") for i in range(400)]
-    model = pii.train(docs(spark, rows))
+
+
+def test_loosely_written_personal_data_is_reported(spark):
+    model = pii.train(docs(spark, contacts()))
     text = "mail jane (at) example (dot) org or call 1 (229) 555-4838, ssn 219-09-9999 on 2021/12/24 for 120.50"
     found = pii.personal_data(docs(spark, [(1, text)]), model).first()
     assert not found.base and [text[s.start:s.stop] for s in found.spans] == [
         "jane (at) example (dot) org", "1 (229) 555-4838", "219-09-9999"]
 
 
+def test_personal_data_is_learnt_from_every_document(spark):
+    # All that there is to learn stands in one of very many documents.
+    text = "\n".join(t for _, t in contacts())
+    table = spark.range(400_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") == 7, text).otherwise("").alias("text"))
+    assert pii.train(table).trees
+
+
 def test_empty_tables_give_empty_results(spark, tokenizer_file):
     none = docs(spark, [(1, "x")]).where("false")
     labels = spark.createDataFrame([], "doc_id bigint, toxic int")
