@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from forecheck.functions.metrics import circular_mean, circular_mean_parts, most_frequent
 from forecheck.functions.time import hour_buckets, hour_start, plus_hours
 from forecheck.operators.standardize import latest_per_lead
-from forecheck.operators.zones import ZoneIndex, location_zones, observations_in_zones, zone_dimension
+from forecheck.operators.zones import ZoneIndex, join_places, location_zones, observations_in_zones, zone_dimension
 from forecheck.schemas import FORECAST_V_OBS, ddl
 
 PAIR_MEASURES = ["precipitation_mm", "main_desc", "sub_desc", "temp_c", "wind_speed_ms",
@@ -39,8 +39,8 @@ def zone_observation_means(obs: DataFrame, index: ZoneIndex) -> DataFrame:
 def forecast_windows(fc: DataFrame, index: ZoneIndex) -> DataFrame:
     """Distinct (zone_id, target_start, target_finish) of forecasts located in a zone."""
     zones = location_zones(fc, index).where(F.col("zone_id").isNotNull())
-    return (fc.select("service", "location", "lat", "lon", "target_start", "target_finish")
-            .join(zones, ["service", "location", "lat", "lon"])
+    rows = fc.select("service", "location", "lat", "lon", "target_start", "target_finish")
+    return (join_places(rows, zones, ["service", "location", "lat", "lon"])
             .select("zone_id", "target_start", "target_finish").distinct())
 
 
@@ -62,7 +62,7 @@ def hourly_forecasts_in_zones(fc: DataFrame, index: ZoneIndex) -> DataFrame:
     latest = latest_per_lead(fc)
     hourly = latest.where(F.col("target_finish") == plus_hours("target_start", 1))
     zones = location_zones(fc, index).where(F.col("zone_id").isNotNull())
-    located = hourly.join(zones, ["service", "location", "lat", "lon"])
+    located = join_places(hourly, zones, ["service", "location", "lat", "lon"])
     return reduce_rows(located, ["service", "zone_id", "target_start", "forecast_before_hr"])
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from forecheck.functions.time import lead_hours, plus_hours
 from forecheck.operators.align import zone_observation_means
-from forecheck.operators.zones import ZoneIndex
+from forecheck.operators.zones import ZoneIndex, join_places
 from forecheck.session import checkpoint_root
 
 WET_MM = 0.1
@@ -71,7 +71,7 @@ def hours_of_issues(fc: DataFrame, obs: DataFrame, index: ZoneIndex) -> DataFram
     places = index.assign(fc.select("lat", "lon").distinct()).where(F.col("zone_id").isNotNull())
     truth = zone_observation_means(obs, index).where(F.col("precipitation_mm").isNotNull()).select(
         "zone_id", F.col("window_start").alias("target_start"), F.col("precipitation_mm").alias("observed"))
-    return (rows.join(places, ["lat", "lon"]).join(truth, ["zone_id", "target_start"])
+    return (join_places(rows, places, ["lat", "lon"]).join(truth, ["zone_id", "target_start"])
             .groupBy("service", "location", "issued_at", "lead")
             .agg(F.max("precipitation_mm").alias("forecast"), F.max("observed").alias("observed")))
 

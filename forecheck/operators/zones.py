@@ -65,6 +65,15 @@ def geography_zones(obs: DataFrame, index: ZoneIndex) -> DataFrame:
     return index.assign(points).where(F.col("zone_id").isNotNull()).select("geography", "zone_id")
 
 
+def join_places(rows: DataFrame, places: DataFrame, keys: list[str]) -> DataFrame:
+    """``rows`` joined with ``places`` (one row per ``keys``), of which memory holds the places and never the rows.
+
+    Spark estimates rows by the size of their files, which compress so well that it would otherwise send millions of
+    them to every task.
+    """
+    return rows.join(places.hint("shuffle_hash"), keys)
+
+
 def observations_in_zones(obs: DataFrame, index: ZoneIndex) -> DataFrame:
     """Distinct observation rows of stations inside a zone, with ``zone_id`` and ``station_id``.
 
@@ -74,4 +83,4 @@ def observations_in_zones(obs: DataFrame, index: ZoneIndex) -> DataFrame:
     distinct rows are the same, and stations without an id keep theirs.
     """
     rows = obs.withColumn("station_id", F.col("station.id")).withColumn("geography", F.col("station.geography"))
-    return rows.join(geography_zones(obs, index), "geography").drop("geography").distinct()
+    return join_places(rows, geography_zones(obs, index), ["geography"]).drop("geography").distinct()
