@@ -22,6 +22,7 @@ def services_of(pairs):
 
 REPORTS = {
     "accuracy_confidence": comparison.difference_intervals,
+    "best_service_forecast": lambda pairs: comparison.best_recent(pairs, forecasts_of(pairs)),
 }
 
 
