@@ -23,6 +23,7 @@ def services_of(pairs):
 REPORTS = {
     "accuracy_confidence": comparison.difference_intervals,
     "best_service_forecast": lambda pairs: comparison.best_recent(pairs, forecasts_of(pairs)),
+    "rain_probability_calibration": lambda pairs: rain.probability_counts(pairs, "2026-01-02"),
 }
 
 
