@@ -25,6 +25,7 @@ REPORTS = {
     "best_service_forecast": lambda pairs: comparison.best_recent(pairs, forecasts_of(pairs)),
     "rain_probability_calibration": lambda pairs: rain.probability_counts(pairs, "2026-01-02"),
     "service_blend_weights": comparison._cases,
+    "service_head_to_head": comparison.head_to_head,
 }
 
 
