@@ -26,6 +26,7 @@ REPORTS = {
     "rain_probability_calibration": lambda pairs: rain.probability_counts(pairs, "2026-01-02"),
     "service_blend_weights": comparison._cases,
     "service_head_to_head": comparison.head_to_head,
+    "service_status_board": lambda pairs: comparison.status_board(pairs, forecasts_of(pairs), services_of(pairs)),
 }
 
 
