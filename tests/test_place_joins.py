@@ -27,6 +27,7 @@ REPORTS = {
     "service_blend_weights": comparison._cases,
     "service_head_to_head": comparison.head_to_head,
     "service_status_board": lambda pairs: comparison.status_board(pairs, forecasts_of(pairs), services_of(pairs)),
+    "temperature_error_calendar": quality.daily_error_summaries,
 }
 
 
