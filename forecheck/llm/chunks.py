@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 from collections.abc import Callable, Iterable
 
 import numpy as np
@@ -12,18 +13,17 @@ import pyarrow.compute as pc
 REMEMBERED = 200 << 20
 # What a remembered chunk takes besides its own letters and ids.
 _ENTRY = 200
-_MARKS = frozenset(".,;:!?")
-_LETTERS = frozenset("abcdefghijklmnopqrstuvwxyz")
+_MARKS = string.punctuation
 
 
-def without_mark(chunk: str) -> str:
-    """A chunk without the mark after its last letter; the tokenizers always split a word from its mark.
+def without_marks(chunk: str) -> str:
+    """A chunk without the marks after its last letter; the tokenizers always split a word from its marks.
 
-    Chunks that may hold a special token stay whole.
+    Chunks that may hold a special token stay whole, and so do those whose last letter normalising might change.
     """
-    if chunk[-1:] in _MARKS and chunk[-2:-1] in _LETTERS and "<|" not in chunk:
-        return chunk[:-1]
-    return chunk
+    word = chunk.rstrip(_MARKS)
+    cut = word != chunk and "a" <= word[-1:] <= "\u024f" and word[-1].islower() and "<|" not in chunk
+    return word if cut else chunk
 
 
 class ChunkEncoder:
@@ -39,13 +39,15 @@ class ChunkEncoder:
         self.encode_new, self.room, self.size = encode_new, room, 0
         self.known: dict[str, bytes] = {"": b""}
 
-    def _learn(self, chunks: list[str]) -> None:
-        new = {c: without_mark(c) for c in chunks if c not in self.known}
-        words = {w for c, w in new.items()} | {c[-1] for c, w in new.items() if w != c}
-        unseen = [w for w in words if w not in self.known]
-        self.known.update(zip(unseen, self.encode_new(unseen)))
-        self.known.update([(c, self.known[w] + self.known[c[-1]]) for c, w in new.items() if w != c])
-        self.size += sum(_ENTRY + len(c) + len(self.known[c]) for c in {*new, *unseen})
+    def _learn(self, new: list[str]) -> None:
+        known = self.known
+        words = list(map(without_marks, new))
+        marked = [(c, w, c[len(w):]) for c, w in zip(new, words) if c != w]
+        unseen = [w for w in dict.fromkeys(words + [m for _, _, m in marked]) if w not in known]
+        known.update(zip(unseen, self.encode_new(unseen)))
+        known.update([(c, known[w] + known[m]) for c, w, m in marked])
+        for added in (unseen, [c for c, _, _ in marked]):
+            self.size += _ENTRY * len(added) + sum(map(len, added)) + sum(map(len, map(known.__getitem__, added)))
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and where each text's ids begin in it (and the last one's end)."""
@@ -54,8 +56,9 @@ class ChunkEncoder:
         lists = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
         coded = lists.flatten().dictionary_encode()
         chunks, at = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy()
-        self._learn(chunks)
-        found = list(map(self.known.__getitem__, chunks))
+        found = list(map(self.known.get, chunks))
+        self._learn([c for c, f in zip(chunks, found) if f is None])
+        found = [self.known[c] if f is None else f for c, f in zip(chunks, found)]
         if self.size > self.room:
             last = [(c, f) for c, f in zip(chunks, found) if len(c) < _ENTRY]
             self.known, self.size = {"": b"", **dict(last)}, 2 * _ENTRY * len(last)

@@ -28,19 +28,22 @@ def pack(values: np.ndarray) -> bytes:
     """The words of the values, each holding as many as fit from where the last one ended."""
     values = np.ascontiguousarray(values, np.uint64)
     n = len(values)
-    # The narrowest selector of each value, then of each window: windows are doubled, and two make one between.
     widest = _SMALL[values] if n and values.max() < len(_SMALL) else _narrowest(values)
     chosen, step = np.where(widest > len(LAYOUTS), 0, len(LAYOUTS)).astype(np.uint8), np.ones(n, np.uint8)
-    spans = {1: widest}
-    while 2 * (size := max(spans)) <= min(n, 60):
-        spans[2 * size] = np.maximum(spans[size][:-size], spans[size][size:])
+    # ``widest`` becomes that of ever longer windows; where none fits a layout, none fits the longer ones after it.
+    size = 1
     for selector, (count, _) in reversed(LAYOUTS.items()):
-        if 1 < count <= n:
-            half = max(s for s in spans if s <= count)
-            most = np.maximum(spans[half][:n - count + 1], spans[half][count - half:][:n - count + 1])
-            whole = most <= selector
-            chosen[:len(whole)][whole], step[:len(whole)][whole] = selector, count
-    starts, at, jumps = [], 0, step.tolist()
+        if count > n:
+            break
+        while size < count:
+            by = min(size, count - size)
+            widest, size = np.maximum(widest[:-by], widest[by:]), size + by
+        fits = widest <= selector
+        if count > 1 and not fits.any():
+            break
+        np.putmask(chosen[:len(fits)], fits, selector)
+        np.putmask(step[:len(fits)], fits, count)
+    starts, at, jumps = [], 0, step.tobytes()
     while at < n:
         starts.append(at)
         at += jumps[at]
@@ -50,13 +53,14 @@ def pack(values: np.ndarray) -> bytes:
     words = np.zeros(len(starts) + int((used == 0).sum()), np.uint64)
     for selector in np.unique(used).tolist():
         of = used == selector
+        first = starts[of]
         if selector == 0:
-            words[place[of] + 1] = values[starts[of]]
+            words[place[of] + 1] = values[first]
             continue
         count, bits = LAYOUTS[selector]
-        word = np.full(int(of.sum()), selector << 60, np.uint64)
+        word = np.full(len(first), selector << 60, np.uint64)
         for k in range(count):
-            word |= values[starts[of] + k] << np.uint64(k * bits)
+            word |= values[first + k] << np.uint64(k * bits)
         words[place[of]] = word
     return words.astype("<u8").tobytes()
 

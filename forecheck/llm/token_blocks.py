@@ -9,13 +9,14 @@ from __future__ import annotations
 
 import unicodedata
 from collections.abc import Iterator
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from forecheck.llm.chunks import ChunkEncoder
 from forecheck.llm.rows import TEXTS_AT_ONCE, held_by_worker, map_batches
@@ -33,25 +34,35 @@ def library_encoder(spec: str) -> ChunkEncoder:
 
     Chunks of letters alone are one piece each, whose last token is the only one with a word end, so they go to the
     library as one text and are told apart afterwards. Letters that normalising takes apart make several pieces, so
-    words with such letters go by themselves, and so do all words if their number isn't that of the word ends.
+    words with such letters go by themselves, and so do all words if their number isn't that of the word ends. All that
+    normalising does to the others is to lower their case, so that is done beforehand, which takes less time. Splitting
+    at blanks alone is quicker too, and enough where all letters are Latin.
     """
-    tokenizer = Tokenizer.from_str(spec)
+    tokenizer, lowered, latin = (Tokenizer.from_str(spec) for _ in range(3))
+    lowered.normalizer = latin.normalizer = normalizers.Sequence([])
+    latin.pre_tokenizer = pre_tokenizers.Sequence(
+        [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
     vocab = tokenizer.get_vocab()
     ends = np.zeros(max(vocab.values()) + 1, bool)
     ends[[i for t, i in vocab.items() if t.endswith("</w>")]] = True
 
-    def batch(texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def batch(by: Tokenizer, texts: list[str]) -> list[bytes]:
+        return [np.array(e.ids, "<u4").tobytes() for e in by.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode_new(chunks: list[str]) -> list[bytes]:
-        # A few letters become two signs in lower case.
-        words = [c for c in chunks if c.lower().isalpha() and unicodedata.is_normalized("NFC", c)]
-        data = batch([" ".join(words)])[0]
-        cuts = [0, *(4 * (np.flatnonzero(ends[np.frombuffer(data, "<u4")]) + 1)).tolist()]
-        found = {w: data[a:b] for w, a, b in zip(words, cuts, cuts[1:])} if len(cuts) == len(words) + 1 else {}
-        odd = [c for c in chunks if c not in found]
-        found.update(zip(odd, batch(odd)))
-        return list(map(found.__getitem__, chunks))
+        # A few letters become two signs in lower case, and a capital sigma's small form depends on its place.
+        whole = [c.isalpha() and (c.isascii() or (
+            c.lower().isalpha() and "\u03a3" not in c and unicodedata.is_normalized("NFC", c))) for c in chunks]
+        text = " ".join(compress(chunks, whole)).lower()
+        highest = np.frombuffer(text.encode("utf-16-le"), "<u2").max(initial=0)
+        data = batch(latin if highest < 0x250 else lowered, [text])[0]
+        cuts = (4 * (np.flatnonzero(ends[np.frombuffer(data, "<u4")]) + 1)).tolist()
+        if len(cuts) != sum(whole):
+            return batch(tokenizer, chunks)
+        found = map(data.__getitem__, map(slice, [0, *cuts], cuts))
+        odd = [c for c, w in zip(chunks, whole) if not w]
+        others = iter(batch(tokenizer, odd) if odd else [])
+        return [next(found if w else others) for w in whole]
 
     return ChunkEncoder(encode_new)
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from forecheck.llm import (bpe, contamination, language, line_dedup, pii, secret_scan, simhash, token_blocks, topk,
                            toxicity)
+from forecheck.llm.chunks import ChunkEncoder
 from forecheck.llm.simple8b import pack, unpack
 
 DOCS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -160,6 +161,14 @@ def test_letters_that_normalising_takes_apart_leave_other_words_alone(tokenizer_
     assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == [library.encode(t, add_special_tokens=False).ids for t in texts]
 
 
+def test_words_are_encoded_once_whatever_marks_follow():
+    asked = []
+    encode = ChunkEncoder(lambda chunks: asked.extend(chunks) or [len(c).to_bytes(4, "little") for c in chunks])
+    ids, _ = encode(pa.array(["word word### word!! \u00e9t\u00e9, \u00e9t\u00e9.", "Word, \u00e9t\u00e9### <|word|>!!"]))
+    assert sorted(asked) == sorted(["word", "###", "!!", "\u00e9t\u00e9", ",", ".", "Word", "<|word|>!!"])
+    assert ids.tolist() == [4, 4, 3, 4, 2, 3, 1, 3, 1, 4, 1, 3, 3, 10]
+
+
 def test_best_matches_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     table = rng.normal(0, 0.3, (300, 12)).round(2)
