@@ -8,22 +8,27 @@ so it works on any storage and a task that runs again leaves nothing twice.
 from __future__ import annotations
 
 import unicodedata
+from array import array
+from codecs import charmap_decode
 from collections.abc import Iterator
 from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, normalizers, pre_tokenizers
+from tokenizers import Tokenizer, pre_tokenizers
 
 from forecheck.llm.chunks import ChunkEncoder
-from forecheck.llm.rows import TEXTS_AT_ONCE, held_by_worker, map_batches
+from forecheck.llm.rows import held_by_worker, map_batches
 from forecheck.llm.simple8b import pack, unpack
 
 END_ID = 1
 BLOCK_IDS = 1 << 17
+# Bytes of text encoded at a time: a chunk is looked up once in them, however often it occurs.
+TEXT_BYTES = 6 << 20
 _BLOCKS = "part int, start bigint, doc_ids array<bigint>, lengths array<bigint>, words binary"
 _ARROW = [pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary()]
 _NAMES = ["part", "start", "doc_ids", "lengths", "words"]
@@ -32,41 +37,46 @@ _NAMES = ["part", "start", "doc_ids", "lengths", "words"]
 def library_encoder(spec: str) -> ChunkEncoder:
     """Encodes with the ``tokenizers`` library, each distinct chunk of white-space-free text once.
 
-    Chunks of letters alone are one piece each, whose last token is the only one with a word end, so they go to the
-    library as one text and are told apart afterwards. Letters that normalising takes apart make several pieces, so
-    words with such letters go by themselves, and so do all words if their number isn't that of the word ends. All that
-    normalising does to the others is to lower their case, so that is done beforehand, which takes less time. Splitting
-    at blanks alone is quicker too, and enough where all letters are Latin.
+    A chunk of letters alone is one piece, so it goes straight to the library's model, written in the signs that the
+    vocabulary has for its bytes. All that normalising does to such a chunk is to lower its case. Other chunks, and those
+    with letters that normalising takes apart, are normalised and split by the library too. So are all chunks if it
+    doesn't take each of their letters for one.
     """
-    tokenizer, lowered, latin = (Tokenizer.from_str(spec) for _ in range(3))
-    lowered.normalizer = latin.normalizer = normalizers.Sequence([])
-    latin.pre_tokenizer = pre_tokenizers.Sequence(
-        [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
-    vocab = tokenizer.get_vocab()
-    ends = np.zeros(max(vocab.values()) + 1, bool)
-    ends[[i for t, i in vocab.items() if t.endswith("</w>")]] = True
+    tokenizer = Tokenizer.from_str(spec)
+    split, merge = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model.tokenize
+    # Visible Latin-1 bytes are written as themselves, and the others, in order, as the rest of the alphabet.
+    alphabet = set(pre_tokenizers.ByteLevel.alphabet())
+    rest = iter(sorted(c for c in alphabet if c > "\u00ff"))
+    signs = "".join([chr(b) if chr(b) in alphabet else next(rest) for b in range(256)])
+    blank = signs[ord(" ")]
 
-    def batch(by: Tokenizer, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in by.encode_batch_fast(texts, add_special_tokens=False)]
+    def by_library(chunks: list[str]) -> list[bytes]:
+        return [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
 
     def encode_new(chunks: list[str]) -> list[bytes]:
         # A few letters become two signs in lower case, and a capital sigma's small form depends on its place.
         whole = [c.isalpha() and (c.isascii() or (
             c.lower().isalpha() and "\u03a3" not in c and unicodedata.is_normalized("NFC", c))) for c in chunks]
         text = " ".join(compress(chunks, whole)).lower()
-        highest = np.frombuffer(text.encode("utf-16-le"), "<u2").max(initial=0)
-        data = batch(latin if highest < 0x250 else lowered, [text])[0]
-        cuts = (4 * (np.flatnonzero(ends[np.frombuffer(data, "<u4")]) + 1)).tolist()
-        if len(cuts) != sum(whole):
-            return batch(tokenizer, chunks)
-        found = map(data.__getitem__, map(slice, [0, *cuts], cuts))
+        if len(split("".join(set(text) - {" "}))) != 1:
+            return by_library(chunks)
+        pieces = iter(charmap_decode(text.encode(), "strict", signs)[0].split(blank))
         odd = [c for c, w in zip(chunks, whole) if not w]
-        others = iter(batch(tokenizer, odd) if odd else [])
-        return [next(found if w else others) for w in whole]
+        others = iter(by_library(odd) if odd else [])
+        return [array("I", [t.id for t in merge(next(pieces))]).tobytes() if w else next(others) for w in whole]
 
     return ChunkEncoder(encode_new)
 
 
+def text_slices(batch: pa.RecordBatch, column: int, size: int = TEXT_BYTES) -> Iterator[pa.RecordBatch]:
+    """A batch's rows in order, in parts that hold less than ``size`` bytes of text besides their first row's."""
+    ends = np.cumsum(pc.binary_length(batch.column(column)).to_numpy(zero_copy_only=False), dtype=np.int64)
+    cuts = (np.flatnonzero(np.diff(ends // size)) + 1).tolist()
+    for a, b in zip([0, *cuts], [*cuts, batch.num_rows]):
+        if a < b:
+            yield batch.slice(a, b - a)
+
+
 def write_blocks(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = END_ID) -> None:
     """Write the token ids of all texts, ``end_id`` after each, in ascending doc_id order.
 
@@ -86,8 +96,7 @@ def write_blocks(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
             return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, _ARROW)], names=_NAMES)
 
         for batch in batches:
-            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                some = batch.slice(at, TEXTS_AT_ONCE)
+            for some in text_slices(batch, 1):
                 ids, bounds = encode(some.column(1))
                 ids = np.insert(ids, bounds[1:], end_id)
                 bounds = bounds + np.arange(len(bounds))

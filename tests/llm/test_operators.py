@@ -161,6 +161,28 @@ def test_letters_that_normalising_takes_apart_leave_other_words_alone(tokenizer_
     assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == [library.encode(t, add_special_tokens=False).ids for t in texts]
 
 
+def test_words_of_any_script_have_the_library_s_ids(tokenizer_file):
+    from tokenizers import Tokenizer
+    library = Tokenizer.from_file(tokenizer_file)
+    with open(tokenizer_file, encoding="utf-8") as f:
+        encode = token_blocks.library_encoder(f.read())
+    # Latin, Greek, Cyrillic, Hebrew, Chinese, Korean and rare letters, those whose bytes the vocabulary hides among them.
+    texts = ["Stra\u00dfe \u00c9t\u00e9 \u0120\u0142 na\u00efve", "\u039b\u03cc\u03b3\u03bf\u03c2 \u041c\u0418\u0420 \u05e9\u05dc\u05d5\u05dd",
+             "\u4e2d\u6587 \ud55c\uad6d\uc5b4 \U00010400\U0001d400 \u01c5", "12 ... !", ""]
+    for some in (texts, texts[:1], texts[3:], texts[4:]):
+        ids, bounds = encode(pa.array(some))
+        assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == [library.encode(t, add_special_tokens=False).ids for t in some]
+
+
+def test_texts_are_encoded_together_up_to_a_size_in_bytes():
+    texts = ["ab"] * 1000 + ["c" * 500, "", "\u00e9" * 40] + ["d"] * 30
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), pa.array(texts)], names=["doc_id", "text"])
+    parts = [p.column(1).to_pylist() for p in token_blocks.text_slices(batch, 1, 400)]
+    assert [t for p in parts for t in p] == texts and len(parts) <= 2 + sum(len(t.encode()) for t in texts) // 400
+    assert all(sum(len(t.encode()) for t in p[1:]) < 400 for p in parts)
+    assert list(token_blocks.text_slices(batch.slice(0, 0), 1)) == []
+
+
 def test_words_are_encoded_once_whatever_marks_follow():
     asked = []
     encode = ChunkEncoder(lambda chunks: asked.extend(chunks) or [len(c).to_bytes(4, "little") for c in chunks])
